@@ -70,11 +70,12 @@ def survival_fold(
         start,
         lambda acc, r: F.concat(acc, F.array(step(F.element_at(acc, -1), factor(r).cast(FACTOR)))),
     )
+    staged = grouped.select(*keys, rows.alias(_ROWS), states.alias("__states"))
     zipped = F.transform(
-        rows,
-        lambda r, i: r.withField("__state", F.element_at(states, i + 1)),
+        F.col(_ROWS),
+        lambda r, i: r.withField("__state", F.element_at(F.col("__states"), i + 1)),
     )
-    exploded = grouped.select(*keys, F.inline(zipped))
+    exploded = staged.select(*keys, F.inline(zipped))
     state = F.col("__state")
     row = F.struct(*[F.col(c) for c in exploded.columns if c != "__state"])
     result = exploded.withColumns({name: fn(state, row).cast(RATE) for name, fn in outputs.items()})
@@ -141,8 +142,9 @@ def seeded_smoothing(
             acc, F.array((F.element_at(acc, -1) + r[value].cast(T.DoubleType())) / F.lit(2.0))
         ),
     )
-    zipped = F.transform(rows, lambda r, i: r.withField(out, F.element_at(states, i + 1)))
-    return grouped.select(*keys, F.inline(zipped))
+    staged = grouped.select(*keys, rows.alias(_ROWS), states.alias("__states"))
+    zipped = F.transform(F.col(_ROWS), lambda r, i: r.withField(out, F.element_at(F.col("__states"), i + 1)))
+    return staged.select(*keys, F.inline(zipped))
 
 
 __all__ = [

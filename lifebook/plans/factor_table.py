@@ -25,6 +25,7 @@ from lifebook.functions.decimals import RATE, TOTAL
 from lifebook.operators import grid as G
 from lifebook.operators import rates as R
 from lifebook.operators import recurrence as REC
+from lifebook.sources.delimited import read_tsv, write_tsv
 from lifebook.sources.landing import Landing
 from lifebook.sources.warehouse import Warehouse, create_if_absent, temp_view
 
@@ -217,6 +218,18 @@ def expense_loading(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select(*MP, "policy_year", "ppp_", loading_column().alias("expense"))
 
 
+def factor_table_tsv_export(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The factor table exported as headerless tab-delimited text, read back.
+
+    Decimals are written in plain notation with all 12 places, so the rows
+    read back equal the table exactly.  A rerun replaces the folder.
+    """
+    stages = stages_from_landing(spark, source_dir)
+    path = Warehouse(spark, warehouse).path("prem_src4_tsv")
+    write_tsv(stages.survivorship, path)
+    return read_tsv(spark, path, stages.survivorship.schema, multiline=False)
+
+
 def loading_column():
     """r1..r5 by policy year, then r6_, gated by ppp_; null without a loading row."""
     y = F.col("policy_year")
