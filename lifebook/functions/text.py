@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode-aware white space at either end of a text.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -56,7 +57,7 @@ def item_prefix(col: Column | str) -> Column:
     return F.substring_index(_c(col), NOTE_SEPARATOR, 1)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normal form (full-width letters to ASCII and so on)."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))

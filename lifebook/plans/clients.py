@@ -70,6 +70,6 @@ def tab_delimited_roundtrip(spark: SparkSession, source_dir: str,
     return tsv_roundtrip(Landing(spark, source_dir).policy_client, path, schema)
 
 
-def client_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def read_client_extract(spark: SparkSession, path: str) -> DataFrame:
     """A comma-separated client extract with a header, types inferred."""
     return delimited.read_csv_inferred(spark, path)

@@ -1,8 +1,9 @@
 """Delimited text: headerless tab-separated tables and header CSV extracts.
 
 Tab-separated tables round-trip nulls, empty strings, tabs, newlines, quotes
-and any script: nulls are written as ``\\N``, text is quoted where needed, and
-surrounding white space is never trimmed.  Decimals are written in plain
+and any script: nulls are written as ``\\N`` (so a text equal to ``\\N`` reads
+back as null, the usual convention of such files), empty strings as ``""``,
+text is quoted where needed, and surrounding white space is never trimmed.  Decimals are written in plain
 notation with all their places.  Reading back needs ``multiLine`` when values
 may hold newlines; that makes each file one split, so writers produce many
 files.
@@ -14,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lifebook.sources.landing import schema_of
+
 NULL_TOKEN = "\\N"
+# A null token no field can hold: empty unquoted fields still read as null,
+# while a quoted empty field ("") reads as the empty string.
+_NEVER = "\u0000"
 
 _TSV = {
     "sep": "\t",
     "header": "false",
     "nullValue": NULL_TOKEN,
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -48,7 +53,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str,
              multiline: bool = True) -> DataFrame:
     """Read a headerless tab-delimited folder with a declared schema."""
     if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+        schema = schema_of(schema)
     reader = spark.read.options(**_TSV).option("multiLine", str(multiline).lower()).option(
         "mode", "FAILFAST")
     return reader.schema(schema).csv(path)
@@ -60,6 +65,7 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
     return (
         spark.read.option("header", "true").option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio)).option("sep", sep)
+        .option("nullValue", _NEVER)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true").option("escape", '"')
         .csv(path)

@@ -8,6 +8,8 @@ pruning and filter pushdown still reach the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,8 +56,24 @@ MORTALITY_RATE_COLUMNS = ("cl1", "cl2", "cl3", "cl4", "cl5", "cl6")
 ILLNESS_RATE_COLUMNS = ("male", "female", "k_male", "k_female")
 
 
+_TYPES = {
+    "int": T.IntegerType(), "smallint": T.ShortType(), "bigint": T.LongType(),
+    "string": T.StringType(), "date": T.DateType(), "double": T.DoubleType(),
+}
+_FIELD = re.compile(r"(\w+) (decimal\((\d+),(\d+)\)|\w+)")
+
+
+def schema_of(ddl: str) -> T.StructType:
+    """StructType of a ``name type, ...`` column list (no session needed)."""
+    fields = []
+    for name, typ, p, s in _FIELD.findall(ddl):
+        dtype = T.DecimalType(int(p), int(s)) if p else _TYPES[typ]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
+
+
 def landing_schema(table: str) -> T.StructType:
-    return T._parse_datatype_string(LANDING_DDL[table])
+    return schema_of(LANDING_DDL[table])
 
 
 def table_path(source_dir: str, table: str) -> str:
