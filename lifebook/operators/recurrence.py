@@ -54,16 +54,19 @@ def survival_fold(
     outputs: dict[str, Callable[[Column, Column], Column]],
     seed: Column | None = None,
     what: str = "survival fold",
+    strict: bool = True,
 ) -> DataFrame:
     """Running product of per-period survival factors, lagged by one period.
 
     ``state(1) = seed`` (default 1) and ``state(t) = state(t-1) * factor(row t-1)``
     where ``factor`` maps a row struct to its survival factor.  The state keeps
     20 decimal places per step.  ``outputs`` maps new column names to
-    ``f(state, row)``; each is rounded half up to 12 places.
+    ``f(state, row)``; each is rounded half up to 12 places.  With ``strict``
+    (the default) a series whose periods are not exactly 1..n fails the job;
+    otherwise rows are folded by position, as a diagnostic count needs.
     """
     grouped, _ = _series(df, keys, order)
-    rows = _require_periods(F.col(_ROWS), order, what)
+    rows = _require_periods(F.col(_ROWS), order, what) if strict else F.col(_ROWS)
     start = F.array((F.lit(1) if seed is None else seed).cast(STATE))
     states = F.aggregate(
         rows,
@@ -84,7 +87,7 @@ def survival_fold(
 
 def in_force_survivorship(
     df: DataFrame, keys: Sequence[str], order: str = "policy_year", rate: str = "qx",
-    out: str = "lx",
+    out: str = "lx", strict: bool = True,
 ) -> DataFrame:
     """lx(1) = 1; lx(t) = lx(t-1) * (1 - qx(t-1)), rounded once to 12 places."""
     return survival_fold(
@@ -92,6 +95,7 @@ def in_force_survivorship(
         factor=lambda r: F.lit(1) - r[rate],
         outputs={out: lambda s, r: s},
         what="in-force survivorship",
+        strict=strict,
     )
 
 

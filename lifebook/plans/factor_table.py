@@ -63,6 +63,7 @@ def factor_stages(
     illness: DataFrame,
     product: Product = DEFAULT_PRODUCT,
     multiplier: Decimal | None = None,
+    strict: bool = True,
 ) -> FactorStages:
     grid = G.projection_grid(spark, product)
     flags = R.period_flags(grid)
@@ -72,7 +73,7 @@ def factor_stages(
     cols = list(G.GRID_COLUMNS) + ["ppp_", "bpp_", "qx", "kx", "qx_ci"]
     rates = rated.select(*cols)
     net = R.net_mortality_rate(rates, product)
-    surv = REC.in_force_survivorship(net, MP).select(*FACTOR_COLUMNS)
+    surv = REC.in_force_survivorship(net, MP, strict=strict).select(*FACTOR_COLUMNS)
     return FactorStages(grid, flags, rates, net, surv)
 
 
@@ -82,7 +83,7 @@ def stages_from_landing(spark: SparkSession, source_dir: str, product: Product =
     mort, ill = land.mort_10_13, land.dd_table
     if validate:
         R.require_sound_rate_tables(mort, ill, product)
-    return factor_stages(spark, mort, ill, product)
+    return factor_stages(spark, mort, ill, product, strict=validate)
 
 
 # ---------------------------------------------------------------------------
