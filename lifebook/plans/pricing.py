@@ -265,3 +265,32 @@ def actual_vs_expected_illness(spark: SparkSession, source_dir: str,
         F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"),
         (F.coalesce("actual", F.lit(0)) / F.col("expected")).alias("ae_ratio"),
     )
+
+
+def in_force_reserve_by_product(spark: SparkSession, source_dir: str,
+                                valuation_date: str = "2025-06-30",
+                                assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """Total prospective reserve held for the in-force book at a valuation date.
+
+    Each eligible policy in force at the valuation date (pol_flag 1 after the
+    surrender merge, purchased on or before the date, within its cover) is in
+    policy year t = 1 + anniversaries passed; it holds the model point's
+    reserve V(t) per healthy life for the sum assured.  Policies are counted
+    per (product, model point, t) first, so the book is never joined row by row
+    to the reserve table.
+    """
+    land = Landing(spark, source_dir)
+    val = F.lit(valuation_date).cast("date")
+    pmap = P.eligible_policies(policy_model_point_map(spark, source_dir))
+    bought = P.distinct_policies(land.policy_benefit).select(
+        "pol_no", D.purchase_date().alias("purchase"))
+    status = P.policy_status(land.policy_benefit, land.policy_surrender).select("pol_no", "pol_flag")
+    pols = pmap.join(bought, "pol_no").join(status, "pol_no").where(
+        (F.col("pol_flag") == 1) & (F.col("purchase") <= val))
+    pols = pols.withColumn("policy_year", D.policy_year_on(F.col("purchase"), val))
+    counts = pols.groupBy("insur_code", *MP, "policy_year").agg(F.count(F.lit(1)).alias("n"))
+    reserves = policy_value_reserve(spark, source_dir, assumptions).select(*MP, "policy_year", "reserve")
+    j = counts.join(F.broadcast(reserves), [*MP, "policy_year"], "inner")
+    return j.groupBy("insur_code").agg(
+        F.sum("n").cast("bigint").alias("policies"),
+        F.sum(F.col("n") * F.col("reserve")).alias("reserve"))
