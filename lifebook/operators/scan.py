@@ -27,28 +27,24 @@ REPLICATE_BLOCK = 1 << 16
 SMOOTHING_HORIZON = 64
 
 
-def replicate(df: DataFrame, count: str, index: str, block: int = REPLICATE_BLOCK) -> DataFrame:
+def replicate(df: DataFrame, count: str, index: str, block: int = REPLICATE_BLOCK,
+              spread_by: list[str] | None = None) -> DataFrame:
     """One output row per unit of ``count``, numbered 1..count in ``index``.
 
-    Counts up to ``block`` are expanded in place; larger ones are first split
-    into blocks that are spread over tasks, so no single row's array or task
-    holds an unbounded number of copies.
+    Each row first becomes ceil(count / block) block rows (one for almost every
+    row), which are hash-partitioned on ``spread_by`` plus the block number, so
+    the copies of a very large group are generated by many tasks; each block
+    then expands to at most ``block`` rows.  Without ``spread_by`` the blocks
+    stay where they are.
     """
-    small = df.where(F.col(count) <= block).withColumn(
-        index, F.explode(F.sequence(F.lit(1).cast("long"), F.col(count).cast("long"))))
-    big = (
-        df.where(F.col(count) > block)
-        .withColumn("__blk", F.explode(F.sequence(
-            F.lit(0).cast("long"), F.floor((F.col(count) - 1) / F.lit(block)).cast("long"))))
-        .repartition("__blk")
-        .withColumn(
-            index,
-            F.explode(F.sequence(F.col("__blk") * block + 1,
-                                 F.least(F.col(count).cast("long"), (F.col("__blk") + 1) * block))),
-        )
-        .drop("__blk")
-    )
-    return small.unionByName(big)
+    c = F.col(count).cast("long")
+    blocks = df.withColumn("__blk", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((c - 1) / F.lit(block)).cast("long"))))
+    if spread_by:
+        blocks = blocks.repartition(*[F.col(k) for k in spread_by], F.col("__blk"))
+    lo = F.col("__blk") * block + 1
+    hi = F.least(c, (F.col("__blk") + 1) * block)
+    return blocks.withColumn(index, F.explode(F.sequence(lo, hi))).drop("__blk")
 
 
 def _prefix(w: Window, col: Column) -> Column:
@@ -76,7 +72,7 @@ def running_sum(rows: DataFrame, key: str, day: str, amount: str,
     days = days.select(key, day, _prefix(across, F.col("__dc")).alias("__off_c"),
                        _prefix(across, F.col("__ds")).alias("__off_s"))
     j = ties.join(days, [key, day], "inner")
-    j = replicate(j, "__c", "__k")
+    j = replicate(j, "__c", "__k", spread_by=[key, day])
     return j.select(
         key, day, amount,
         (F.col("__off_c") + F.col("__before_c") + F.col("__k")).cast("int").alias(seq),
@@ -140,7 +136,7 @@ def halving_smoothing(rows: DataFrame, key: str, day: str, amount: str,
     j = ties.join(days.select(key, day, "__off_c", "__s_in"), [key, day], "inner")
     j = j.withColumn("__s_before", F.col("__s_in") * F.pow(F.lit(2.0), -F.col("__before_c")
                                                            .cast("double")) + F.col("__l"))
-    j = replicate(j, "__c", "__k")
+    j = replicate(j, "__c", "__k", spread_by=[key, day])
     half_k = F.pow(F.lit(2.0), -F.col("__k").cast("double"))
     return j.select(
         key, day, amount,

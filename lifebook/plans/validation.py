@@ -28,7 +28,7 @@ def _first_failing(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _expand(checked: DataFrame, cols: list[str]) -> DataFrame:
-    rows = replicate(checked, "__n", "__k")
+    rows = replicate(checked, "__n", "__k", spread_by=cols[:1])
     return rows.select(*cols, F.when(F.col("__k") == 1, F.col("__reason"))
                        .otherwise(F.lit("repeat")).alias("reason"))
 
