@@ -14,6 +14,7 @@ from lifebook.operators import cleaning
 from lifebook.operators import policies as P
 from lifebook.plans.book import policy_model_point_map
 from lifebook.sources.landing import Landing
+from lifebook.sources.warehouse import shared_dir
 
 # Buckets of the random key used to find each stratum's cut-off exactly.
 SAMPLE_BUCKETS = 4096
@@ -45,7 +46,7 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float, se
     hist = hist.withColumn("__take", F.least(F.col("__cnt"),
                                              F.greatest(F.col("__want") - F.col("__before"), F.lit(0))))
     hist = hist.where(F.col("__take") > 0).select(stratum, "__b", "__cnt", "__take")
-    j = keyed.join(F.broadcast(hist) if buckets <= 100_000 else hist, [stratum, "__b"], "inner")
+    j = keyed.join(hist, [stratum, "__b"], "inner")
     whole = j.where(F.col("__take") == F.col("__cnt"))
     part = j.where(F.col("__take") < F.col("__cnt"))
     rank = F.row_number().over(Window.partitionBy(stratum, "__b").orderBy("__u", key))
@@ -85,9 +86,11 @@ def surrender_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Trained on policies whose number does not end in 0; those ending in 0 are
     held out for evaluation.  Features: issue age, sex, payment term, product,
-    purchase year and log income (imputed, with a missing flag).
+    purchase year and log income (imputed, with a missing flag).  The feature
+    table is checkpointed once, since fitting passes over it several times.
     """
-    df = surrender_features(spark, source_dir)
+    shared_dir(spark)
+    df = surrender_features(spark, source_dir).checkpoint()
     cats = ["sex", "insur_code", "ppp_level"]
     stages = [
         StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep"),

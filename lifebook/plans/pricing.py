@@ -170,7 +170,7 @@ def full_factor_table(spark: SparkSession, source_dir: str,
     land = Landing(spark, source_dir)
     base = commutation(factors_with_healthy(spark, source_dir), float(assumptions.interest_rate))
     exp = land.pre_add_exp_ratio.select("ppp", "r1", "r2", "r3", "r4", "r5", "r6_")
-    base = base.join(F.broadcast(exp), "ppp", "left").withColumn("expense", FT.loading_column())
+    base = base.join(exp, "ppp", "left").withColumn("expense", FT.loading_column())
     base = base.withColumns(benefit_columns(assumptions))
     casts = {c: F.col(c).cast(RATE) for c in ("cx", "cx_", "ci_cx", "ci_cx_", "dx", "dx_d_",
                                               "ppp_", "bpp_")}
@@ -195,7 +195,7 @@ def premium_reference_reconciliation(spark: SparkSession, source_dir: str,
     exp = land.pre_add_exp_ratio.select("ppp", "r1", "r2", "r3", "r4", "r5", "r6_")
     i = float(assumptions.interest_rate)
     v = _v(i)
-    loaded = base.join(F.broadcast(exp), "ppp", "left").withColumn("expense", FT.loading_column())
+    loaded = base.join(exp, "ppp", "left").withColumn("expense", FT.loading_column())
     t = F.col("policy_year")
     gross = loaded.groupBy(*MP).agg(
         F.sum((F.col("dx_d") + F.col("dx_ci")).cast("double") * _pow(v, t)).alias("__b"),

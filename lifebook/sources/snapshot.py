@@ -34,6 +34,27 @@ def declare_landing_tables(spark: SparkSession, database: str) -> None:
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({LANDING_DDL[table]}) USING parquet")
 
 
+# Declared columns of the premium factor table: ten dimensions, then 23 measures.
+FACTOR_TABLE_DDL = (
+    "age_buy smallint, nursing_age smallint, sex string, t_age smallint, ppp smallint, "
+    "bpp smallint, interest_rate decimal(6,4), sa int, policy_year smallint, age smallint, "
+    "qx decimal(17,12), kx decimal(17,12), qx_d decimal(17,12), qx_ci decimal(17,12), "
+    "dx_d decimal(17,12), dx_ci decimal(17,12), lx decimal(17,12), lx_d decimal(17,12), "
+    "cx decimal(17,12), cx_ decimal(17,12), ci_cx decimal(17,12), ci_cx_ decimal(17,12), "
+    "dx decimal(17,12), dx_d_ decimal(17,12), ppp_ decimal(17,12), bpp_ decimal(17,12), "
+    "expense decimal(17,12), db1 decimal(17,12), db2_factor decimal(17,12), db2 decimal(17,12), "
+    "db3 decimal(17,12), db4 decimal(17,12), db5 decimal(17,12)"
+)
+
+
+def declare_factor_table(spark: SparkSession, database: str, table: str = "prem_src") -> str:
+    """Create the (empty) premium factor table with its declared columns, if absent."""
+    name = f"`{database}`.`{table}`"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({FACTOR_TABLE_DDL}) USING parquet "
+              "COMMENT 'premium factor table: model point x policy year'")
+    return name
+
+
 def land_snapshot(df: DataFrame, database: str, table: str) -> None:
     """Replace a landing table's rows with ``df``, cast to the declared types."""
     conform(df, landing_schema(table)).write.insertInto(f"`{database}`.`{table}`", overwrite=True)

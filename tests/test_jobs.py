@@ -152,3 +152,20 @@ def test_policy_sample_sizes(spark, sf001, fraction):
     got = modeling.stratified_policy_sample(spark, sf001, fraction=fraction, seed=5)
     sizes = {r.ppp: r["count"] for r in got.groupBy("ppp").count().collect()}
     assert sizes == {k: v for k, v in want.items() if v > 0}
+
+
+def test_landing_rerun_replaces_rows_and_keeps_types(spark, sf0001, tmp_path):
+    from lifebook.plans.landing import landing_snapshot_import
+    from lifebook.sources.snapshot import declare_factor_table
+
+    wh = str(tmp_path / "wh")
+    first = {r.table_name: r.row_count for r in landing_snapshot_import(
+        spark, sf0001, database="land_rerun", warehouse=wh).collect()}
+    second = {r.table_name: r.row_count for r in landing_snapshot_import(
+        spark, sf0001, database="land_rerun", warehouse=wh).collect()}
+    assert first == second
+    assert second["claim_info"] == spark.read.parquet(f"{sf0001}/claim_info.parquet").count()
+    assert spark.table("land_rerun.policy_benefit").schema.simpleString() == \
+        landing_schema("policy_benefit").simpleString()
+    name = declare_factor_table(spark, "land_rerun")
+    assert len(spark.table(name).columns) == 33 and spark.table(name).count() == 0
