@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 
 from lifebook.assumptions import DEFAULT_ASSUMPTIONS, Assumptions
 from lifebook.functions import dates as D
+from lifebook.functions import text
 from lifebook.functions.decimals import RATE
 from lifebook.operators import grid as G
 from lifebook.operators import policies as P
 from lifebook.plans import factor_table as FT
 from lifebook.plans.book import policy_model_point_map
-from lifebook.plans.claims import claim_item_key
 from lifebook.sources.landing import Landing
 
 MP = list(G.MODEL_POINT)
@@ -247,9 +247,9 @@ def actual_vs_expected_illness(spark: SparkSession, source_dir: str,
         F.sum("exposure").alias("exposure"),
         F.sum(F.col("exposure") * F.col("qx_ci").cast("double")).alias("expected"))
     claims = land.claim_info.distinct().where(F.col("pol_no").isNotNull()).select(
-        "pol_no", D.claim_date().alias("claim_date"), F.col("claim_item"))
-    items = claims.select("claim_item").distinct().withColumn("__key", claim_item_key("claim_item"))
-    ci = claims.join(items, "claim_item").where(F.col("__key").isin(*CRITICAL_ILLNESS_KEYS))
+        "pol_no", D.claim_date().alias("claim_date"), text.item_prefix("claim_item").alias("__p"))
+    items = claims.select("__p").distinct().withColumn("__key", text.fold_key(text.nfkc(F.col("__p"))))
+    ci = claims.join(items, "__p").where(F.col("__key").isin(*CRITICAL_ILLNESS_KEYS))
     ci = ci.join(pols.select("pol_no", "insur_code", "purchase"), "pol_no").where(
         F.col("claim_date") >= F.col("purchase"))
     actual = ci.select("insur_code", "pol_no",

@@ -169,3 +169,56 @@ def test_landing_rerun_replaces_rows_and_keeps_types(spark, sf0001, tmp_path):
         landing_schema("policy_benefit").simpleString()
     name = declare_factor_table(spark, "land_rerun")
     assert len(spark.table(name).columns) == 33 and spark.table(name).count() == 0
+
+
+def test_identity_clusters_match_union_find(spark, sf001):
+    import re as _re
+
+    rows = spark.read.parquet(f"{sf001}/policy_client.parquet").select("user_id", "id_card", "phone").collect()
+    parent = {r.user_id: r.user_id for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for r in rows:
+        keys = []
+        if r.id_card is not None and r.id_card.strip():
+            keys.append("id:" + r.id_card.strip().upper())
+        if r.phone is not None and _re.sub(r"[^0-9]", "", r.phone):
+            keys.append("ph:" + _re.sub(r"[^0-9]", "", r.phone))
+        for k in keys:
+            if k in owner:
+                a, b = find(r.user_id), find(owner[k])
+                parent[max(a, b)] = min(a, b)
+            else:
+                owner[k] = r.user_id
+    members = {}
+    for u in parent:
+        members.setdefault(find(u), []).append(u)
+    want = {u: (min(members[find(u)]), len(members[find(u)])) for u in parent}
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in
+           clients.client_identity_clusters(spark, sf001).collect()}
+    assert got == want
+
+
+def test_pricing_laws(spark, sf0001):
+    from lifebook.plans import pricing
+
+    res = pricing.policy_value_reserve(spark, sf0001)
+    first = [r.reserve for r in res.where("policy_year = 1").collect()]
+    assert len(first) == 274 and max(abs(v) for v in first) < 1e-6
+    full = pricing.full_factor_table(spark, sf0001)
+    assert len(full.columns) == 33 and full.count() == 19338
+    assert dict(full.dtypes)["qx"] == "decimal(17,12)" and dict(full.dtypes)["age_buy"] == "smallint"
+    low = {(r.age_buy, r.sex, r.ppp): r.annuity_factor
+           for r in pricing.premium_annuity_factor(spark, sf0001, interest=0.035).collect()}
+    high = {(r.age_buy, r.sex, r.ppp): r.annuity_factor
+            for r in pricing.premium_annuity_factor(spark, sf0001, interest=0.05).collect()}
+    for k, a in low.items():
+        assert 1.0 <= a <= k[2] and high[k] < a
+    com = pricing.commutation_columns(spark, sf0001)
+    assert com.where("dx <= 0 or dx_d_ <= 0").count() == 0
