@@ -44,12 +44,25 @@ def _counts(checked: DataFrame) -> DataFrame:
 
 def _publish(spark: SparkSession, tagged: DataFrame, counts: DataFrame, name: str,
              warehouse: str | None) -> DataFrame:
+    """One write of all rows, partitioned into ``outcome=clean`` and
+    ``outcome=quarantine``; the two partitions are the clean and quarantine
+    tables (``clean_rows`` / ``quarantined_rows`` read them)."""
     wh = Warehouse(spark, warehouse)
-    stored = wh.overwrite(tagged, f"{name}_tagged")
-    wh.overwrite(stored.where(F.col("reason").isNull()).drop("reason"), f"{name}_clean")
-    wh.overwrite(stored.where(F.col("reason").isNotNull()), f"{name}_quarantine")
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    stored = wh.overwrite(tagged.withColumn("outcome", outcome), f"{name}_checked", ["outcome"])
     wh.overwrite(counts, f"{name}_reason_counts")
-    return stored
+    return stored.drop("outcome")
+
+
+def clean_rows(spark: SparkSession, name: str, warehouse: str | None = None) -> DataFrame:
+    """Rows that passed every rule, without the reason column."""
+    return spark.read.parquet(f"{Warehouse(spark, warehouse).path(name + '_checked')}/outcome=clean").drop(
+        "reason")
+
+
+def quarantined_rows(spark: SparkSession, name: str, warehouse: str | None = None) -> DataFrame:
+    """Rows that failed a rule, with the first failing rule as ``reason``."""
+    return spark.read.parquet(f"{Warehouse(spark, warehouse).path(name + '_checked')}/outcome=quarantine")
 
 
 def claim_validation(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -99,7 +99,8 @@ def test_validation_tags_repeats_and_counts_reasons(spark, sf001, tmp_path):
     assert repeats == raw.count() - raw.distinct().count()
     counts = {r.reason: r.rows for r in spark.read.parquet(f"{wh}/claims_reason_counts").collect()}
     assert sum(counts.values()) == raw.count()
-    assert spark.read.parquet(f"{wh}/claims_clean").count() == counts[None]
+    assert validation.clean_rows(spark, "claims", wh).count() == counts[None]
+    assert validation.quarantined_rows(spark, "claims", wh).count() == raw.count() - counts[None]
 
 
 def test_client_dimension_ignores_case_space_and_order(spark, sf001):
