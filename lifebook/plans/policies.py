@@ -197,3 +197,23 @@ def lapse_rate_graduation(spark: SparkSession, source_dir: str,
         (F.col("surrenders") / F.col("exposed")).alias("crude_rate"),
         (F.sum("surrenders").over(w) / F.sum("exposed").over(w)).alias("graduated_rate"),
     )
+
+
+def surrender_rate_by_income_band(spark: SparkSession, source_dir: str, band: int = 20000) -> DataFrame:
+    """Share of policies surrendered per owner income band and payment term.
+
+    Bands are ``band`` yuan wide (lower bound shown); owners without an income
+    form the null band.  Policies are counted per (owner, term) before joining
+    the client dimension, so an owner of very many policies adds few rows.
+    """
+    land = Landing(spark, source_dir)
+    pol = P.distinct_policies(land.policy_benefit).select("pol_no", "user_id", "ppp")
+    sur = P.distinct_surrenders(land.policy_surrender).select("pol_no", F.lit(1).alias("__s"))
+    per_owner = pol.join(sur, "pol_no", "left").groupBy("user_id", "ppp").agg(
+        F.count(F.lit(1)).alias("__n"), F.count("__s").alias("__k"))
+    income = cleaning.client_dimension(land.policy_client).select(
+        "user_id", (F.floor(F.col("income") / band) * band).cast("int").alias("income_band"))
+    j = per_owner.join(income, "user_id", "left")
+    out = j.groupBy("income_band", "ppp").agg(
+        F.sum("__n").cast("bigint").alias("policies"), F.sum("__k").cast("bigint").alias("surrendered"))
+    return out.withColumn("surrender_rate", F.col("surrendered") / F.col("policies"))

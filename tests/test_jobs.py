@@ -223,3 +223,21 @@ def test_pricing_laws(spark, sf0001):
         assert 1.0 <= a <= k[2] and high[k] < a
     com = pricing.commutation_columns(spark, sf0001)
     assert com.where("dx <= 0 or dx_d_ <= 0").count() == 0
+
+
+def test_views_scans_and_assumptions(spark, sf0001, tmp_path):
+    from lifebook.assumptions import assumption_table
+    from lifebook.plans.landing import landing_snapshot_import
+    from lifebook.sources.warehouse import persistent_view, table_scan
+
+    landing_snapshot_import(spark, sf0001, database="land_views", warehouse=str(tmp_path / "wh"))
+    view = persistent_view(spark, "land_views.in_force_policies",
+                           "SELECT pol_no, user_id FROM land_views.policy_benefit WHERE pol_flag = 1")
+    direct = table_scan(spark, "land_views.policy_benefit").where("pol_flag = 1").count()
+    assert view.count() == direct
+    spark.catalog.setCurrentDatabase("land_views")
+    assert table_scan(spark, "in_force_policies").count() == direct
+    spark.catalog.setCurrentDatabase("default")
+    row = assumption_table(spark).first()
+    assert len(row) == 23 and row.sa == 10000 and row.nursing_age == 75 and row.b_time2_t == 106
+    assert str(row.interest_rate) == "0.0350" and str(row.interest_rate_cv) == "0.0550"
