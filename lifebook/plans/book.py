@@ -161,7 +161,7 @@ def write_projection_in_parts(spark: SparkSession, source_dir: str, root: str,
         stages = FT.stages_from_landing(spark, source_dir)
         stages.survivorship.select(*MP, *PROJECTION_COLUMNS[1:]).write.mode("overwrite").parquet(
             f"{root}/factors")
-        append_log(spark, commits, spark.createDataFrame([(-1, "policies")], log_schema))
+        append_log(commits, spark.createDataFrame([(-1, "policies")], log_schema))
     factors = spark.read.parquet(f"{root}/factors")
     todo = [k for k in range(parts) if k not in done]
     if max_parts is not None:
@@ -170,7 +170,7 @@ def write_projection_in_parts(spark: SparkSession, source_dir: str, root: str,
         pols = spark.read.parquet(staged).where(F.col("part") == k).select("pol_no", *MP)
         rows = join_model_point_table(pols, factors).select(*PROJECTION_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{root}/data/part={k}")
-        append_log(spark, commits, spark.createDataFrame([(k, "data")], log_schema))
+        append_log(commits, spark.createDataFrame([(k, "data")], log_schema))
     return committed_projection(spark, root)
 
 

@@ -39,6 +39,11 @@ FULL_COLUMNS = (
     "cx", "cx_", "ci_cx", "ci_cx_", "dx", "dx_d_", "ppp_", "bpp_", "expense",
     "db1", "db2_factor", "db2", "db3", "db4", "db5",
 )
+# Declared types of the dimension columns; sa is widened to int so sums assured above 32,767 fit.
+FULL_TYPES = {
+    "age_buy": "smallint", "nursing_age": "smallint", "t_age": "smallint", "ppp": "smallint",
+    "bpp": "smallint", "policy_year": "smallint", "age": "smallint", "sa": "int",
+}
 
 
 def _v(interest: float) -> Column:
@@ -175,9 +180,7 @@ def full_factor_table(spark: SparkSession, source_dir: str,
     casts = {c: F.col(c).cast(RATE) for c in ("cx", "cx_", "ci_cx", "ci_cx_", "dx", "dx_d_",
                                               "ppp_", "bpp_")}
     base = base.withColumns(casts)
-    smallints = ("age_buy", "nursing_age", "t_age", "ppp", "bpp", "sa", "policy_year", "age")
-    return base.select(*[F.col(c).cast("smallint").alias(c) if c in smallints and c != "sa"
-                         else F.col(c).cast("int").alias(c) if c == "sa" else F.col(c)
+    return base.select(*[F.col(c).cast(FULL_TYPES[c]).alias(c) if c in FULL_TYPES else F.col(c)
                          for c in FULL_COLUMNS])
 
 

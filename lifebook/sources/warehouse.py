@@ -111,7 +111,8 @@ def persistent_view(spark: SparkSession, name: str, select_sql: str) -> DataFram
     return spark.table(name)
 
 
-def append_log(spark: SparkSession, path: str, df: DataFrame) -> None:
+def append_log(path: str, df: DataFrame) -> None:
+    """Append a few rows to a small log table (a new file per call)."""
     df.write.mode("append").parquet(path)
 
 

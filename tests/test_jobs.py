@@ -140,10 +140,12 @@ def test_surrender_score_ranks_holdout(spark, sf001):
 
 def test_persistency_never_rises_within_a_cohort(spark, sf001):
     rows = policies.persistency_by_cohort(spark, sf001).orderBy("cohort", "duration").collect()
-    last = {}
+    previous = {}
     for r in rows:
         assert r.persisting <= r.exposed
-        last[r.cohort] = r
+        if r.cohort in previous:
+            assert r.persisting <= previous[r.cohort]
+        previous[r.cohort] = r.persisting
 
 
 @pytest.mark.parametrize("fraction", [0.01, 0.05])
