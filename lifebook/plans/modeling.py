@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Imputer, OneHotEncoder, QuantileDiscretizer, StandardScaler, StringIndexer, VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,20 +88,26 @@ def surrender_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Trained on policies whose number does not end in 0; those ending in 0 are
     held out for evaluation.  Features: issue age, sex, payment term, product,
-    purchase year and log income (imputed, with a missing flag).  The feature
+    purchase year and log income (imputed, with a missing flag), each numeric
+    feature also as deciles so the linear model can follow bends.  The feature
     table is checkpointed once, since fitting passes over it several times.
     """
     shared_dir(spark)
     df = surrender_features(spark, source_dir).checkpoint()
     cats = ["sex", "insur_code", "ppp_level"]
+    binned = ["log_income_f", "age_buy", "purchase_year_f"]
     stages = [
         StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_v" for c in cats],
-                      handleInvalid="keep"),
         Imputer(inputCols=["log_income", "purchase_year"], outputCols=["log_income_f", "purchase_year_f"],
                 strategy="median"),
+        QuantileDiscretizer(inputCols=binned, outputCols=[c + "_q" for c in binned], numBuckets=10,
+                            relativeError=0.001, handleInvalid="keep"),
+        OneHotEncoder(inputCols=[c + "_i" for c in cats] + [c + "_q" for c in binned],
+                      outputCols=[c + "_v" for c in cats] + [c + "_qv" for c in binned],
+                      handleInvalid="keep"),
         VectorAssembler(inputCols=["age_buy", "purchase_year_f", "log_income_f", "income_missing"]
-                        + [c + "_v" for c in cats], outputCol="raw", handleInvalid="keep"),
+                        + [c + "_v" for c in cats] + [c + "_qv" for c in binned],
+                        outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ]
