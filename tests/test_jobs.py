@@ -174,10 +174,14 @@ def test_landing_rerun_replaces_rows_and_keeps_types(spark, sf0001, tmp_path):
     assert len(spark.table(name).columns) == 33 and spark.table(name).count() == 0
 
 
-def test_identity_clusters_match_union_find(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_identity_clusters_match_union_find(spark, tables):
     import re as _re
 
-    rows = spark.read.parquet(f"{sf001}/policy_client.parquet").select("user_id", "id_card", "phone").collect()
+    from tests.conftest import data_root
+
+    source = os.path.join(data_root(), tables)
+    rows = spark.read.parquet(f"{source}/policy_client.parquet").select("user_id", "id_card", "phone").collect()
     parent = {r.user_id: r.user_id for r in rows}
 
     def find(x):
@@ -204,8 +208,9 @@ def test_identity_clusters_match_union_find(spark, sf001):
         members.setdefault(find(u), []).append(u)
     want = {u: (min(members[find(u)]), len(members[find(u)])) for u in parent}
     got = {r.user_id: (r.cluster_id, r.cluster_size) for r in
-           clients.client_identity_clusters(spark, sf001).collect()}
+           clients.client_identity_clusters(spark, source).collect()}
     assert got == want
+    assert tables == "sf0.01" or any(size > 1 for _, size in want.values())
 
 
 def test_pricing_laws(spark, sf0001):
