@@ -109,7 +109,7 @@ def surrender_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
                         + [c + "_v" for c in cats] + [c + "_qv" for c in binned],
                         outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001),
     ]
     model = Pipeline(stages=stages).fit(df.where(~F.col("holdout")))
     scored = model.transform(df)
