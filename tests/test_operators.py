@@ -162,3 +162,22 @@ def test_stratified_sample_takes_exact_stratum_sizes(spark):
     b = stratified_sample(df, "ppp", "pol_no", 0.1, seed=1, buckets=64)
     assert sorted(r.pol_no for r in a.collect()) == sorted(r.pol_no for r in b.collect())
     assert a.select("pol_no").distinct().count() == a.count()
+
+
+def test_hot_policy_is_spread_over_partitions(spark):
+    """A made-up policy holding most claims is scanned by many tasks, not one."""
+    start = date(2020, 1, 1)
+    rows = [("HOT", start + timedelta(days=i % 200), Decimal(i % 7)) for i in range(4000)]
+    rows += [(f"P{i}", start, Decimal(1)) for i in range(50)]
+    df = spark.createDataFrame(rows, "pol_no string, claim_date date, claim_mnt decimal(16,4)")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = scan.running_sum(df, "pol_no", "claim_date", "claim_mnt").withColumn(
+            "pid", F.spark_partition_id()).where("pol_no = 'HOT'").cache()
+        assert out.select("pid").distinct().count() > 1
+        assert out.agg(F.max("seq")).first()[0] == 4000
+        out.unpersist()
+    finally:
+        spark.conf.set(key, old)
