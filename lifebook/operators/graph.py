@@ -22,24 +22,25 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """Component label (smallest node id) per node.
 
     ``nodes`` has one column ``node``; ``edges`` has (node, value) pairs.
-    Returns (node, label).  Each round is one distributed job plus a count of
-    changed labels; the loop ends when that count is zero.
+    Returns (node, label).  Each round is one distributed job that also flags
+    lowered labels; the loop ends after a round that lowers none.
     """
-    edges = edges.select(node, value).distinct()
+    edges = edges.select(node, value).distinct().cache()
     labels = nodes.select(node).distinct().withColumn("label", F.col(node))
     for i in range(MAX_ROUNDS):
         by_value = edges.join(labels, node).groupBy(value).agg(F.min("label").alias("vlabel"))
         pulled = edges.join(by_value, value).groupBy(node).agg(F.min("vlabel").alias("pulled"))
         new = labels.join(pulled, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"))
+            node, F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
+            F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("__changed"))
         if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
             new = new.checkpoint()
         else:
             new = new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), node).where(
-            F.col("label") != F.col("old")).limit(1).count()
+        changed = new.where(F.col("__changed")).limit(1).count()
         labels.unpersist()
-        labels = new
+        labels = new.drop("__changed")
         if changed == 0:
+            edges.unpersist()
             return labels
     raise RuntimeError("connected components did not converge")
