@@ -130,9 +130,9 @@ def policy_value_reserve(spark: SparkSession, source_dir: str,
     ``interest`` defaults to the pricing rate.
     """
     i = float(assumptions.interest_rate if interest is None else interest)
-    base = _premium_basis(factors_with_healthy(spark, source_dir), i)
-    prem = net_premiums(factors_with_healthy(spark, source_dir), i, assumptions.sa).select(
-        *MP, "net_premium")
+    factors = factors_with_healthy(spark, source_dir)
+    base = _premium_basis(factors, i)
+    prem = net_premiums(factors, i, assumptions.sa).select(*MP, "net_premium")
     w = Window.partitionBy(*MP).orderBy("policy_year").rowsBetween(0, Window.unboundedFollowing)
     v = _v(i)
     b = base.join(F.broadcast(prem), MP).withColumns({

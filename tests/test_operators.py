@@ -73,7 +73,7 @@ def test_halving_smoothing_matches_sequential_fold(spark):
         want = {(k, i): s for k, i, _, _, _, s in _brute(rows, seed)}
         assert got.keys() == want.keys()
         for key, w in want.items():
-            assert abs(got[key] - w) <= 1e-9 * max(1.0, abs(w)), key
+            assert abs(got[key] - w) <= 1e-12 * max(1.0, abs(w)), key
 
 
 def test_stated_smoothing_examples(spark):
