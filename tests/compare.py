@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import os
 from decimal import Decimal
@@ -25,25 +24,22 @@ def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        return v
-    if isinstance(v, float):
-        return v
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else v
-    return v
-
-
 def _key(row: tuple) -> tuple:
+    """Sort key that orders equal rows from both engines the same way.
+
+    Decimals are normalised (0.50 and 0.5 sort together) and floats are rounded
+    to 6 significant digits, so values equal within tolerance sort together.
+    """
     out = []
     for v in row:
         if v is None:
             out.append((0, ""))
         elif isinstance(v, float):
             out.append((1, f"{v:.6g}"))
+        elif isinstance(v, Decimal):
+            out.append((2, str(v.normalize())))
         else:
-            out.append((2, str(_norm(v))))
+            out.append((2, str(v)))
     return tuple(out)
 
 
