@@ -1,11 +1,11 @@
-"""Connected components of a bipartite node-attribute graph, on DataFrames.
-
-Nodes link when they share an attribute value.  Labels start as each node's own
-id and repeatedly take the minimum label over the node's attribute values,
-until no label changes.  Each round is two aggregations and two joins; the
-per-value minimum is combined map-side, so a value shared by very many nodes
-is not gathered on one task.  Lineage is cut with ``checkpoint()`` (reliable
-storage in the session's checkpoint directory) every few rounds.
+"""Connected components on DataFrames, in a logarithmic number of rounds.
+
+Every round points each node's larger neighbours at its smallest neighbour, then
+each node's smaller neighbours at the smallest of them.  Paths halve, so a chain
+of a thousand links needs about a dozen rounds, and the loop ends when nothing
+changes.  The smallest neighbour is combined map-side and joined back, so a node
+with very many links is not gathered on one task.  Each round is checkpointed to
+the session's shared checkpoint directory.
 """
 
 from __future__ import annotations
@@ -13,34 +13,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
+from lifebook.sources.warehouse import shared_dir
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
+    smallest = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    return both.where(F.col("other") > F.col("node")).join(smallest, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(smallest, "high").where(F.col("low") > F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.union(smallest.select("high", F.col("least").alias("low"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, label) for every node that has a link; the label is the component's smallest node.
+
+    ``links`` has two columns of node ids, in any direction.  Rows with a null end link nothing.
+    """
+    shared_dir(links.sparkSession)
+    a, b = links.columns
+    links = (links.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint())
+    state = None
+    while True:
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            break
+        links = _small_star(_large_star(links)).checkpoint()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("label")).union(
+        links.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct())
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          value: str = "value") -> DataFrame:
-    """Component label (smallest node id) per node.
+    """Component label (smallest node id) per node, where nodes link when they share a value.
 
-    ``nodes`` has one column ``node``; ``edges`` has (node, value) pairs.
-    Returns (node, label).  Each round is one distributed job that also flags
-    lowered labels; the loop ends after a round that lowers none.
+    ``nodes`` has one column ``node``; ``edges`` has (node, value) pairs.  Each node is linked to the smallest node
+    with the same value, so a value shared by n nodes makes n links.
     """
-    edges = edges.select(node, value).distinct().cache()
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node))
-    for i in range(MAX_ROUNDS):
-        by_value = edges.join(labels, node).groupBy(value).agg(F.min("label").alias("vlabel"))
-        pulled = edges.join(by_value, value).groupBy(node).agg(F.min("vlabel").alias("pulled"))
-        new = labels.join(pulled, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("__changed"))
-        if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.where(F.col("__changed")).limit(1).count()
-        labels.unpersist()
-        labels = new.drop("__changed")
-        if changed == 0:
-            edges.unpersist()
-            return labels
-    raise RuntimeError("connected components did not converge")
+    smallest = edges.groupBy(value).agg(F.min(node).alias("__least"))
+    links = edges.join(smallest, value).select(node, "__least")
+    found = connected_components(links).withColumnRenamed("node", node)
+    return nodes.select(node).distinct().join(found, node, "left").select(node, F.coalesce("label", F.col(node)).alias("label"))
