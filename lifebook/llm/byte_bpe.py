@@ -211,7 +211,7 @@ def split(text: str) -> list[str]:
     return (_any_script() if NOT_LATIN.search(text) else LATIN_SPLIT).findall(text)
 
 
-def rank_file(spark: SparkSession, folder: str | None = None, name: str = RANK_FILE) -> bytes:
+def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """The vocabulary's rank file, from ``folder`` or else the folder in TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -278,4 +278,4 @@ def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens as digests, with the digest of the text they decode to."""
-    return round_trip(read_table(spark, folder, "documents"), rank_file(spark))
+    return round_trip(read_table(spark, folder, "documents"), rank_file())
