@@ -35,8 +35,8 @@ LENGTH = 200
 ANCHOR = 40
 # Suffixes that one merge task takes on average.
 MERGED_SUFFIXES = 40_000
-# Lists of positions are broadcast up to so many documents, and joined by shuffle beyond.
-BROADCAST_DOCUMENTS = 500_000
+# Lists of positions are broadcast up to this total length (some 200 MB), and joined by shuffle beyond.
+BROADCAST_POSITIONS = 8_000_000
 # Bits of a hash that give way to the position, so that the first of equal anchors wins.
 PLACE = np.uint64((1 << 21) - 1)
 
@@ -168,7 +168,8 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _with_lists(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     lists = stored(lists, "positions")
-    return texts.join(F.broadcast(lists) if lists.count() <= BROADCAST_DOCUMENTS else lists, ["k1", "k2"], how)
+    positions = lists.agg(F.sum(F.size(lists.columns[-1])).alias("n")).first()["n"] or 0
+    return texts.join(F.broadcast(lists) if positions <= BROADCAST_POSITIONS else lists, ["k1", "k2"], how)
 
 
 def _edge_spans(texts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -225,8 +226,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         fingerprint, "k1 long, k2 long, heads array<long>, contexts array<long>, places array<long>"), "anchors")
     rows = prints.select("k1", "k2", F.explode(F.arrays_zip("heads", "contexts", "places")).alias("a")).select(
         "k1", "k2", F.col("a.heads").alias("head"), F.col("a.contexts").alias("context"), F.col("a.places").alias("place"))
-    again = rows.groupBy("head").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed")).where("n > 1")
-    seen = stored(rows.join(again.select("head", "mixed"), "head"), "repeated-anchors")
+    again = stored(rows.groupBy("head").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed"))
+                   .where("n > 1").select("head", "mixed"), "repeated-heads")  # stored, so that the join can split a frequent anchor
+    seen = stored(rows.join(again, "head"), "repeated-anchors")
     contexts = stored(seen.groupBy("head", "context").agg(F.count("*").alias("n"), F.first("mixed").alias("mixed"),
                                                           F.min(F.struct("k1", "k2", "place")).alias("at")), "contexts")
     whole = seen.join(contexts.where("n > 1").select("head", "context"), ["head", "context"], "left_semi").select(
