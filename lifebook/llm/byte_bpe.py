@@ -35,8 +35,8 @@ from lifebook.llm.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # States and remembered pieces per worker before it starts afresh, to bound its memory.
-MOST_STATES = 400_000
-MOST_PIECES = 500_000
+MOST_STATES = 250_000
+MOST_PIECES = 300_000
 LONGEST_REMEMBERED = 64
 DECODE_CHUNK = 1 << 16
 # Above every token id.
@@ -255,25 +255,24 @@ def decode_documents(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", i
     return rows.mapInPandas(decode, f"id {kind}, text string").withColumnRenamed("id", id_col)
 
 
-def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded, and its ids decoded again."""
-    encoded = encode_documents(docs, ranks)
+def round_trip(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_tokens, ids_sha256, decoded_sha256): each text encoded, and its ids decoded again by the same worker."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decoder = transducer(vocabulary.value)
+        coder = transducer(vocabulary.value)
         for batch in batches:
-            decoded = [hashlib.sha256() for _ in batch["ids"]]
-            for sha, ids in zip(decoded, batch["ids"]):
-                for text in decoder.decode(array("I", ids)):
-                    sha.update(text.encode())
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_tokens": [len(i) // 4 for i in batch["ids"]],
-                "ids_sha256": [hashlib.sha256(i).hexdigest() for i in batch["ids"]],
-                "decoded_sha256": [sha.hexdigest() for sha in decoded]})
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInPandas(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            done = []
+            for key, text in zip(batch["id"], batch["text"]):
+                ids, decoded = coder.encode(text or ""), hashlib.sha256()
+                for part in coder.decode(array("I", ids)):
+                    decoded.update(part.encode())
+                done.append((key, len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
+            yield pd.DataFrame(done, columns=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(digest, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
