@@ -17,7 +17,7 @@ from lifebook.llm.byte_bpe import rank_file, transducer
 from lifebook.llm.tables import checkpointed, read_table
 
 # Neighbouring lengths are summed in blocks, then the blocks, so no task sees all lengths.
-BLOCK = 4096
+BLOCK = 256
 
 
 def token_lengths(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
