@@ -31,8 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two documents at the similarity share none of the buckets with a probability of (1 - 0.8 ** ROWS) ** BANDS, 0.00015.
 BANDS, ROWS = 48, 8
-# Leaders that a bucket's members are compared with in a round, on average.
-LEADERS = 4
+# Leaders that a bucket's members are compared with in the first round, on average; four times as many in each later one.
+LEADERS = 8
 # A list of ids is broadcast up to this length (some 30 MB) and joined by shuffle beyond.
 BROADCAST_IDS = 1_000_000
 # Bytes hashed at a time; longer texts continue in the next block.
@@ -204,7 +204,7 @@ def bucket_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         # Leaders come from outside the bucket's largest class: once all of those are compared, the bucket is done.
         outside = F.col("members") - F.col("largest.n")
         # The draw depends on the document alone, so a large group has the same few leaders in all its buckets.
-        chance = unit_hash("id", seed=rounds) * outside < LEADERS
+        chance = unit_hash("id", seed=rounds) * outside < LEADERS * 4 ** (rounds - 1)
         open_now = stored(classed.join(mixed, "bucket").withColumn("leads", (F.col("class") != F.col("largest.class")) & chance)
                           .select("bucket", "id", "class", "leads"), "open-buckets")
         if not open_now.take(1):
