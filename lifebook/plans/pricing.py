@@ -225,8 +225,9 @@ def actual_vs_expected_illness(spark: SparkSession, source_dir: str,
     Exposure: each eligible policy is observed in policy year t from
     anniversary t-1 to the earliest of anniversary t, its termination date and
     ``end_date``, as a fraction of the year.  Expected = sum of exposure x
-    qx_ci(model point, t).  Actual = policies with a critical-illness claim
-    dated in policy year t.  ratio = actual / expected.
+    qx_ci(model point, t).  Actual = policies whose first critical-illness
+    claim while observed falls in policy year t, since illness ends the healthy
+    life once.  ratio = actual / expected, null where nothing was expected.
     """
     land = Landing(spark, source_dir)
     end = F.lit(end_date).cast("date")
@@ -234,8 +235,8 @@ def actual_vs_expected_illness(spark: SparkSession, source_dir: str,
     bought = P.distinct_policies(land.policy_benefit).select(
         "pol_no", D.purchase_date().alias("purchase"))
     ends = P.termination_dates(P.policy_status(land.policy_benefit, land.policy_surrender))
-    pols = pmap.join(bought, "pol_no").join(ends, "pol_no", "left").where(F.col("purchase").isNotNull())
     stop = F.least(end, F.coalesce(F.col("termination_date"), end))
+    pols = pmap.join(bought, "pol_no").join(ends, "pol_no", "left").where(F.col("purchase").isNotNull())
     years = pols.where(stop > F.col("purchase")).withColumn(
         "policy_year", F.explode(F.sequence(F.lit(1),
                                             D.anniversaries_passed(F.col("purchase"), stop) + 1)))
@@ -253,11 +254,12 @@ def actual_vs_expected_illness(spark: SparkSession, source_dir: str,
         "pol_no", D.claim_date().alias("claim_date"), text.item_prefix("claim_item").alias("__p"))
     items = claims.select("__p").distinct().withColumn("__key", text.fold_key(text.nfkc(F.col("__p"))))
     ci = claims.join(items, "__p").where(F.col("__key").isin(*CRITICAL_ILLNESS_KEYS))
-    ci = ci.join(pols.select("pol_no", "insur_code", "purchase"), "pol_no").where(
-        F.col("claim_date") >= F.col("purchase"))
-    actual = ci.select("insur_code", "pol_no",
-                       D.policy_year_on(F.col("purchase"), F.col("claim_date")).alias("policy_year")
-                       ).distinct().groupBy("insur_code", "policy_year").agg(
+    ci = ci.groupBy("pol_no", "claim_date").count().join(
+        pols.select("pol_no", "insur_code", "purchase", stop.alias("stop")), "pol_no").where(
+        F.col("claim_date").between(F.col("purchase"), F.col("stop")))
+    first = ci.groupBy("insur_code", "pol_no", "purchase").agg(F.min("claim_date").alias("claim_date"))
+    actual = first.select("insur_code", D.policy_year_on(F.col("purchase"), F.col("claim_date")).alias("policy_year")
+                          ).groupBy("insur_code", "policy_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("actual"))
     out = exp.join(actual, ["insur_code", "policy_year"], "full")
     return out.select(
@@ -266,7 +268,7 @@ def actual_vs_expected_illness(spark: SparkSession, source_dir: str,
         F.coalesce("exposure", F.lit(0.0)).alias("exposure"),
         F.coalesce("expected", F.lit(0.0)).alias("expected"),
         F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"),
-        (F.coalesce("actual", F.lit(0)) / F.col("expected")).alias("ae_ratio"),
+        F.try_divide(F.coalesce("actual", F.lit(0)), F.col("expected")).alias("ae_ratio"),
     )
 
 

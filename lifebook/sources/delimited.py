@@ -1,8 +1,8 @@
 """Delimited text: headerless tab-separated tables and header CSV extracts.
 
 Tab-separated tables round-trip nulls, empty strings, tabs, newlines, quotes
-and any script: nulls are written as ``\\N`` (so a text equal to ``\\N`` reads
-back as null, the usual convention of such files), empty strings as ``""``,
+line ends and any script: nulls are written as ``\\N`` and a text equal to ``\\N``
+with one more backslash, empty strings as ``""``,
 text is quoted where needed, and surrounding white space is never trimmed.  Decimals are written in plain
 notation with all their places.  Reading back needs ``multiLine`` when values
 may hold newlines; that makes each file one split, so writers produce many
@@ -25,6 +25,7 @@ _NEVER = "\u0000"
 _TSV = {
     "sep": "\t",
     "header": "false",
+    "lineSep": "\n",
     "nullValue": NULL_TOKEN,
     "quote": '"',
     "escape": '"',
@@ -34,11 +35,13 @@ _TSV = {
 
 
 def _plain(df: DataFrame) -> DataFrame:
-    """Decimals as plain text (no exponent), other columns unchanged."""
+    """Decimals as plain text (no exponent), texts that look like the null token with one more backslash."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.DecimalType):
             cols.append(F.col(f.name).cast("string").alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(F.regexp_replace(f.name, r"\A(\\+N)\z", r"\\$1").alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -56,18 +59,24 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str,
         schema = schema_of(schema)
     reader = spark.read.options(**_TSV).option("multiLine", str(multiline).lower()).option(
         "mode", "FAILFAST")
-    return reader.schema(schema).csv(path)
+    found = reader.schema(schema).csv(path)
+    return found.select(*[
+        F.regexp_replace(f.name, r"\A\\(\\+N)\z", "$1").alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in found.schema.fields])
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
-                      sampling_ratio: float = 1.0) -> DataFrame:
-    """Read delimited text with a header line, inferring column types."""
+                      sampling_ratio: float = 1.0, multiline: bool = False) -> DataFrame:
+    """Read delimited text with a header line, inferring column types.
+
+    With ``multiline`` values may hold line ends, but each file is then read by one task.
+    """
     return (
         spark.read.option("header", "true").option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio)).option("sep", sep)
         .option("nullValue", _NEVER)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("multiLine", "true").option("escape", '"')
+        .option("multiLine", str(multiline).lower()).option("escape", '"')
         .csv(path)
     )
 

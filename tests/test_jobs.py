@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lifebook.plans import book, claims, clients, factor_table, modeling, policies, validation
+from lifebook.operators.graph import connected_components
 from lifebook.sources import delimited
 from lifebook.sources.landing import landing_schema
+from lifebook.sources.warehouse import Warehouse
 
 
 def test_in_force_year_one_equals_policies(spark, sf001):
@@ -248,3 +250,19 @@ def test_views_scans_and_assumptions(spark, sf0001, tmp_path):
     row = assumption_table(spark).first()
     assert len(row) == 23 and row.sa == 10000 and row.nursing_age == 75 and row.b_time2_t == 106
     assert str(row.interest_rate) == "0.0350" and str(row.interest_rate_cv) == "0.0550"
+
+
+def test_tsv_keeps_line_ends_and_null_like_text(spark):
+    # Made-up values that a reader could mistake for line ends or nulls.
+    values = ["a\rb", "a\r\nb", "a\nb", "\\N", "\\\\N", "\\", "", None, "N"]
+    path = Warehouse(spark).run_path("awkward_tsv")
+    rows = spark.createDataFrame(list(enumerate(values)), "n int, value string")
+    delimited.write_tsv(rows, path)
+    got = {r["n"]: r["value"] for r in delimited.read_tsv(spark, path, rows.schema).collect()}
+    assert got == dict(enumerate(values))
+
+
+def test_chain_of_links_is_one_component(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(5000, 5001)], "a long, b long")
+    labels = {r["node"]: r["label"] for r in connected_components(links).collect()}
+    assert set(labels.values()) == {0, 5000} and len(labels) == 1003
