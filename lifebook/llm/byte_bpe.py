@@ -35,8 +35,8 @@ from lifebook.llm.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # States and remembered pieces per worker before it starts afresh, to bound its memory.
-MOST_STATES = 250_000
-MOST_PIECES = 300_000
+MOST_STATES = 120_000
+MOST_PIECES = 150_000
 LONGEST_REMEMBERED = 64
 DECODE_CHUNK = 1 << 16
 # Above every token id.
