@@ -8,10 +8,13 @@ moments, so a signature costs little more than its own length.  Two documents
 agree in a coordinate with a probability equal to their Jaccard similarity.
 
 Signatures are cut into bands; documents that agree in a whole band share a
-bucket.  Within a bucket a few leaders are compared with every member by their
-exact shingle sets, then leave it, until all members belong to one class or all
-pairs from different classes are compared.  So the work follows the number of
-members, not of pairs, and no pair in a bucket is passed over.
+bucket.  Every document is compared with one leader of its buckets by their exact
+shingle sets, which settles most groups of copies.  Where a bucket still holds
+several classes, its documents are dealt anew by their rarest shingles, of which
+similar documents must share one; those that merely resemble each other part
+here.  Within these smaller buckets a few leaders are compared with every member,
+then leave, until all members belong to one class or all pairs from different
+classes are compared.  So no similar pair that shares a bucket is passed over.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.llm.tables import read_table, stored, unit_hash
@@ -33,6 +36,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 48, 8
 # Leaders that a bucket's members are compared with in the first round, on average; four times as many in each later one.
 LEADERS = 8
+# Bins that count shingles to tell rare from common ones.  Fewer bins make for more comparisons, never for other results.
+COUNTED = 1 << 20
 # A list of ids is broadcast up to this length (some 30 MB) and joined by shuffle beyond.
 BROADCAST_IDS = 1_000_000
 # Bytes hashed at a time; longer texts continue in the next block.
@@ -180,10 +185,73 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
     return with_both.where(F.pandas_udf(jaccard, "double")("left", "right") >= similarity).select("a", "b")
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall into each of COUNTED bins: an upper bound of every shingle's documents."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTED, np.int64)
+        for batch in batches:
+            for packed in batch["shingles"]:
+                np.add.at(total, np.frombuffer(packed, np.uint64) % np.uint64(COUNTED), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"bin": used, "n": total[used]})
+
+    found = sets.select("shingles").mapInPandas(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTED, np.int64)
+    counts[found["bin"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(id, size, rare, rest): a document's rarest shingles, as many as similar documents may have apart and one more.
+
+    So two similar documents share one of theirs.  That holds for any common order; rare ones first makes for small
+    groups.  ``rest`` says how many of the ``size`` shingles do not come before each in that order: if it is the first
+    that two documents share, they share no more than that.  Shingles that no other document has are left out.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes, chosen, rest = [], [], []
+            for packed in batch["shingles"]:
+                found = np.frombuffer(packed, np.uint64)
+                often = counts.value[found % np.uint64(COUNTED)]
+                first = np.lexsort((found, often))[:len(found) - int(np.ceil(similarity * len(found) - 1e-6)) + 1]
+                shared = often[first] > 1
+                sizes.append(len(found))
+                chosen.append(found[first][shared].view(np.int64))
+                rest.append(len(found) - np.flatnonzero(shared))
+            yield pd.DataFrame({"id": batch["id"], "size": sizes, "rare": chosen, "rest": rest})
+
+    return sets.mapInPandas(choose, f"id {sets.schema['id'].dataType.simpleString()}, size long, rare array<long>, rest array<long>")
+
+
 def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` (bucket, id) with the class each id belongs to so far."""
+    """``members`` with the class each id belongs to so far."""
     labels = connected_components(links).select(F.col("node").alias("id"), F.col("label").alias("class"))
-    return members.join(labels, "id", "left").select("bucket", "id", F.coalesce("class", "id").alias("class"))
+    return members.join(labels, "id", "left").withColumn("class", F.coalesce("class", "id"))
+
+
+def _undecided(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Documents of buckets with several classes, in smaller buckets by the rare shingles they share: (bucket, id, size, rest)."""
+    mixed = _classed(members, links).groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    ids = members.join(mixed, "bucket", "left_semi").select("id").distinct()
+    rare = stored(_classed(rare_shingles(stored(sets.join(ids, "id", "left_semi"), "undecided-sets")), links), "rare-shingles")
+    spread = (rare.select("id", "class", "size", F.explode(F.arrays_zip("rare", "rest")).alias("each"))
+              .select(F.col("each.rare").alias("bucket"), "id", "class", "size", "each.rest"))
+    # Many shingles are shared by the very same documents; the first of them in the common order is enough.
+    groups = (spread.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"),
+                                           F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
+                                           F.min(F.struct("id", "rest")).alias("one"), F.count_if(_sure()).alias("sure"))
+              .where("low < high").groupBy("n", "x", "y").agg(F.max(F.struct("one.rest", "sure", "bucket")).alias("first"))
+              .where("first.sure > 0").select("first.bucket"))
+    return stored(spread.join(groups, "bucket", "left_semi").select("bucket", "id", "size", "rest"), "undecided")
+
+
+def _sure(similarity: float = SIMILARITY) -> Column:
+    """Whether a document may be the smaller of two similar ones whose first common shingle makes this bucket."""
+    return F.col("rest") >= 2 * similarity / (1 + similarity) * F.col("size") - 1e-6
 
 
 def bucket_links(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -194,26 +262,30 @@ def bucket_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = (members.join(foremost, "bucket").groupBy("id").agg(F.min("leader")["id"].alias("b"))
              .where("id != b").select(F.col("id").alias("a"), "b"))
     links = stored(similar_pairs(pairs, sets), "near-links")
+    members = _undecided(members, links, sets)
     rounds = 0
-    while True:
+    while members.take(1):
         rounds += 1
         classed = _classed(members, links)
-        by_class = classed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-        mixed = (by_class.groupBy("bucket").agg(F.sum("n").alias("members"), F.count("*").alias("classes"), F.max(F.struct("n", "class")).alias("largest"))
-                 .where("classes > 1"))
-        # Leaders come from outside the bucket's largest class: once all of those are compared, the bucket is done.
+        by_class = classed.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.count_if(_sure()).alias("sure"))
+        mixed = (by_class.groupBy("bucket").agg(F.sum("n").alias("members"), F.sum("sure").alias("all_sure"), F.count("*").alias("classes"),
+                                                F.max(F.struct("n", "class")).alias("largest"))
+                 .where("classes > 1 AND all_sure > 0"))
+        # A bucket is done once all sure members are compared, or all from outside its largest class: whichever are fewer.
         outside = F.col("members") - F.col("largest.n")
+        may_lead = F.when(F.col("all_sure") < outside, _sure()).otherwise(F.col("class") != F.col("largest.class"))
         # The draw depends on the document alone, so a large group has the same few leaders in all its buckets.
-        chance = unit_hash("id", seed=rounds) * outside < LEADERS * 4 ** (rounds - 1)
-        open_now = stored(classed.join(mixed, "bucket").withColumn("leads", (F.col("class") != F.col("largest.class")) & chance)
-                          .select("bucket", "id", "class", "leads"), "open-buckets")
-        if not open_now.take(1):
-            return links
-        leaders = open_now.where("leads").select("bucket", F.col("id").alias("b"), F.col("class").alias("other"))
-        pairs = (open_now.join(leaders, "bucket").where((F.col("class") != F.col("other")))
+        chance = unit_hash("id", seed=rounds) * F.least("all_sure", outside) < LEADERS * 4 ** (rounds - 1)
+        open_now = stored(classed.join(mixed, "bucket").withColumn("leads", may_lead & chance)
+                          .select("bucket", "id", "class", "size", "rest", "leads"), "open-buckets")
+        leaders = open_now.where("leads").toDF("bucket", "b", "other", "other_size", "other_rest", "leads").drop("leads")
+        enough = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
+        able = (F.col("class") != F.col("other")) & (F.least("rest", "other_rest") >= enough)
+        pairs = (open_now.withColumnRenamed("bucket", "in").join(leaders, (F.col("in") == F.col("bucket")) & able)
                  .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
         links = stored(links.union(similar_pairs(pairs, sets)), "near-links")
-        members = open_now.where("NOT leads").select("bucket", "id")
+        members = open_now.where("NOT leads").select("bucket", "id", "size", "rest")
+    return links
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
