@@ -227,17 +227,17 @@ def rare_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return sets.mapInPandas(choose, f"id {sets.schema['id'].dataType.simpleString()}, size long, rare array<long>, rest array<long>")
 
 
-def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the class each id belongs to so far."""
-    labels = connected_components(links).select(F.col("node").alias("id"), F.col("label").alias("class"))
+def _classed(members: DataFrame, known: DataFrame) -> DataFrame:
+    """``members`` with the class each id belongs to so far, by ``known`` (node, label)."""
+    labels = known.select(F.col("node").alias("id"), F.col("label").alias("class"))
     return members.join(labels, "id", "left").withColumn("class", F.coalesce("class", "id"))
 
 
-def _undecided(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+def _undecided(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
     """Documents of buckets with several classes, in smaller buckets by the rare shingles they share: (bucket, id, size, rest)."""
-    mixed = _classed(members, links).groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    mixed = _classed(members, known).groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     ids = members.join(mixed, "bucket", "left_semi").select("id").distinct()
-    rare = stored(_classed(rare_shingles(stored(sets.join(ids, "id", "left_semi"), "undecided-sets")), links), "rare-shingles")
+    rare = stored(_classed(rare_shingles(stored(sets.join(ids, "id", "left_semi"), "undecided-sets")), known), "rare-shingles")
     spread = (rare.select("id", "class", "size", F.explode(F.arrays_zip("rare", "rest")).alias("each"))
               .select(F.col("each.rare").alias("bucket"), "id", "class", "size", "each.rest"))
     # Many shingles are shared by the very same documents; the first of them in the common order is enough.
@@ -254,19 +254,22 @@ def _sure(similarity: float = SIMILARITY) -> Column:
     return F.col("rest") >= 2 * similarity / (1 + similarity) * F.col("size") - 1e-6
 
 
-def bucket_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between similar documents that connect every similar pair within a bucket of ``members`` (bucket, id)."""
+def bucket_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, label): classes that hold together all similar pairs within the buckets of ``members`` (bucket, id).
+
+    Documents without a similar one may be missing.
+    """
     # First everybody is compared with one leader only, the foremost of all buckets: that settles most groups of copies.
     order = F.struct(F.xxhash64("id").alias("place"), "id")
     foremost = members.groupBy("bucket").agg(F.min(order).alias("leader"))
     pairs = (members.join(foremost, "bucket").groupBy("id").agg(F.min("leader")["id"].alias("b"))
              .where("id != b").select(F.col("id").alias("a"), "b"))
-    links = stored(similar_pairs(pairs, sets), "near-links")
-    members = _undecided(members, links, sets)
+    known = connected_components(stored(similar_pairs(pairs, sets), "near-links"))
+    members = _undecided(members, known, sets)
     rounds = 0
-    while members.take(1):
+    while True:
         rounds += 1
-        classed = _classed(members, links)
+        classed = _classed(members, known)
         by_class = classed.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.count_if(_sure()).alias("sure"))
         mixed = (by_class.groupBy("bucket").agg(F.sum("n").alias("members"), F.sum("sure").alias("all_sure"), F.count("*").alias("classes"),
                                                 F.max(F.struct("n", "class")).alias("largest"))
@@ -278,14 +281,17 @@ def bucket_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         chance = unit_hash("id", seed=rounds) * F.least("all_sure", outside) < LEADERS * 4 ** (rounds - 1)
         open_now = stored(classed.join(mixed, "bucket").withColumn("leads", may_lead & chance)
                           .select("bucket", "id", "class", "size", "rest", "leads"), "open-buckets")
+        if not open_now.take(1):
+            return known
         leaders = open_now.where("leads").toDF("bucket", "b", "other", "other_size", "other_rest", "leads").drop("leads")
         enough = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
         able = (F.col("class") != F.col("other")) & (F.least("rest", "other_rest") >= enough)
         pairs = (open_now.withColumnRenamed("bucket", "in").join(leaders, (F.col("in") == F.col("bucket")) & able)
                  .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-        links = stored(links.union(similar_pairs(pairs, sets)), "near-links")
+        # A class so far needs only one link per document, so little is left to connect in each round.
+        links = known.where("node != label").toDF("a", "b").union(similar_pairs(pairs, sets))
+        known = connected_components(stored(links, "near-links"))
         members = open_now.where("NOT leads").select("bucket", "id", "size", "rest")
-    return links
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -302,7 +308,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(spread.join(shared, "bucket").select("bucket", "id").distinct(), "buckets")
     sets = stored(shingle_sets(docs, members.select("id").distinct(), id_col, text_col), "shingle-sets")
-    labels = connected_components(bucket_links(members, sets)).select(F.col("node").alias("first"), "label")
+    labels = bucket_classes(members, sets).select(F.col("node").alias("first"), "label")
     classes = first.join(labels, "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
     found = stored(known.select("id", "content").join(classes, "content", "left")
                    .select("id", F.when(F.col("id").isNotNull(), F.col("class_id")).alias("class_id")), "near-classes")
