@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 # Tie groups larger than this are expanded in blocks spread over tasks.
 REPLICATE_BLOCK = 1 << 16
-# Geometric smoothing: contributions older than this many rows are below 2^-64.
-SMOOTHING_HORIZON = 64
+# After this many halvings any amount below 2^64 is under the smallest double, 2^-1074, and so exactly 0.
+HALVINGS_TO_ZERO = 1074 + 64
 
 
 def replicate(df: DataFrame, count: str, index: str, block: int = REPLICATE_BLOCK,
@@ -91,22 +91,22 @@ def _halving_fold(items: Column, count: str, value: str) -> Column:
 
 def halving_smoothing(rows: DataFrame, key: str, day: str, amount: str,
                       seed: Column | None = None, out: str = "smoothed",
-                      seq: str = "seq", horizon: int = SMOOTHING_HORIZON) -> DataFrame:
+                      seq: str = "seq") -> DataFrame:
     """Per key in (day, amount) order: s(1) = seed, s(i) = (s(i-1) + v(i)) / 2.
 
     ``seed`` defaults to the first row's own amount.  In doubles.  Each state
     is an affine function of the state entering its day and of the rows before
-    it that day; terms more than ``horizon`` rows back weigh less than
-    2^-horizon and are dropped, below double rounding.  The state entering the
-    first row is x = 2*seed - v(1), which makes s(1) = seed exactly when the
-    seed is the first amount.
+    it that day.  Every earlier row counts until its share has become 0 in
+    doubles, so small values after a large one are exact too.  The state
+    entering the first row is x = 2*seed - v(1), which makes s(1) = seed exactly
+    when the seed is the first amount.
     """
     v = F.col(amount).cast("double")
     ties = rows.groupBy(key, day, amount).agg(F.count(F.lit(1)).alias("__c"))
     ties = ties.withColumn("__v", v).withColumn(
         "__b", F.col("__v") * (F.lit(1.0) - F.pow(F.lit(2.0), -F.col("__c").cast("double"))))
     in_day = Window.partitionBy(key, day).orderBy(amount)
-    frame = in_day.rowsBetween(-horizon, -1)
+    frame = in_day.rowsBetween(-HALVINGS_TO_ZERO, -1)
     ties = ties.withColumns({
         "__before_c": _prefix(in_day, F.col("__c")),
         "__pos": F.row_number().over(in_day),
@@ -121,7 +121,7 @@ def halving_smoothing(rows: DataFrame, key: str, day: str, amount: str,
         F.min_by(F.col("__v"), F.col("__pos")).alias("__first_v"),
     )
     across = Window.partitionBy(key).orderBy(day)
-    dframe = across.rowsBetween(-horizon, -1)
+    dframe = across.rowsBetween(-HALVINGS_TO_ZERO, -1)
     first_v = F.first("__first_v").over(across.rowsBetween(Window.unboundedPreceding, 0))
     seed_col = first_v if seed is None else seed.cast("double")
     days = days.select(

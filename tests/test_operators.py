@@ -73,7 +73,21 @@ def test_halving_smoothing_matches_sequential_fold(spark):
         want = {(k, i): s for k, i, _, _, _, s in _brute(rows, seed)}
         assert got.keys() == want.keys()
         for key, w in want.items():
-            assert abs(got[key] - w) <= 1e-12 * max(1.0, abs(w)), key
+            assert abs(got[key] - w) <= 1e-12 * abs(w), key
+
+
+def test_a_large_amount_fades_exactly_over_many_rows(spark):
+    amounts = [5, 100_000] + [0] * 1_200
+    rows = [("a", date(2020, 1, 1) + timedelta(days=i), Decimal(v)) for i, v in enumerate(amounts)]
+    same_day = [("b", date(2020, 1, 1), Decimal(v).scaleb(-4)) for v in range(-300, 1)]  # distinct amounts on one day
+    rows += same_day + [("b", date(2020, 1, 2), Decimal(0))] * 40
+    df = spark.createDataFrame(rows, "k string, d date, v decimal(16,4)")
+    got = {(r.k, r.seq): r.smoothed for r in scan.halving_smoothing(df, "k", "d", "v").collect()}
+    want = {(k, i): s for k, i, _, _, _, s in _brute(rows)}
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        # Below 1e-300 doubles lose digits themselves.
+        assert abs(got[key] - w) <= (1e-12 * abs(w) if abs(w) > 1e-300 else 1e-312), key
 
 
 def test_stated_smoothing_examples(spark):
