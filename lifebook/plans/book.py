@@ -15,6 +15,8 @@ Every eligible policy follows the factor series of its model point
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,54 +138,53 @@ def _part_column(parts: int) -> F.Column:
     return F.pmod(F.xxhash64("pol_no"), F.lit(parts)).cast("int")
 
 
+PART_LOG = "part int, parts int, folder string"
+
+
 def write_projection_in_parts(spark: SparkSession, source_dir: str, root: str,
                               parts: int = 8, max_parts: int | None = None) -> DataFrame:
     """Write the book projection in ``parts`` commits that survive a stop.
 
-    Layout under ``root``: ``policies`` (the eligible policies, staged once with
-    their part number), ``factors`` (the model-point factor table, staged with
-    them so every part reads the same inputs), ``data/part=k`` (projection rows of part k) and
-    ``commits`` (an append-only log of finished parts).  Each part is written
-    with overwrite, which clears what an interrupted attempt left, and is
-    logged only after its write finished; a rerun skips logged parts.  Readers
-    see only logged parts, so the table never shows a partial or doubled part.
-    ``max_parts`` bounds how many parts one run commits (None: all).
+    Layout under ``root``: ``inputs`` (the eligible policies with their part
+    numbers, and the model-point factor table, staged once so every part reads
+    the same inputs), ``data`` (projection rows, a folder per attempt at a part)
+    and ``commits`` (an append-only log of finished folders).  A folder is logged
+    only after its write finished; a rerun skips logged parts.  Readers see only
+    logged folders, so the table never shows a partial or doubled part.
+    A restart keeps the number of parts that the first run staged, whatever
+    ``parts`` says.  ``max_parts`` bounds how many parts one run commits (None: all).
     Returns the committed rows.
     """
-    log_schema = "part int, stage string"
     commits = f"{root}/commits"
-    staged = f"{root}/policies"
-    done = {r.part for r in read_log(spark, commits, log_schema).where("stage = 'data'").collect()}
-    staged_ok = read_log(spark, commits, log_schema).where("stage = 'policies'").limit(1).count() > 0
-    if not staged_ok:
+    log = read_log(spark, commits, PART_LOG).collect()
+    staged = next((r for r in log if r.part < 0), None)
+    if staged is None:
+        folder = f"inputs/{uuid.uuid4().hex[:12]}"
         pols = _eligible(spark, source_dir).select("pol_no", *MP).withColumn("part", _part_column(parts))
-        pols.write.mode("overwrite").partitionBy("part").parquet(staged)
+        pols.write.partitionBy("part").parquet(f"{root}/{folder}/policies")
         stages = FT.stages_from_landing(spark, source_dir)
-        stages.survivorship.select(*MP, *PROJECTION_COLUMNS[1:]).write.mode("overwrite").parquet(
-            f"{root}/factors")
-        append_log(commits, spark.createDataFrame([(-1, "policies")], log_schema))
-    factors = spark.read.parquet(f"{root}/factors")
+        stages.survivorship.select(*MP, *PROJECTION_COLUMNS[1:]).write.parquet(f"{root}/{folder}/factors")
+        append_log(commits, spark.createDataFrame([(-1, parts, folder)], PART_LOG))
+    else:
+        parts, folder = staged.parts, staged.folder
+    factors = spark.read.parquet(f"{root}/{folder}/factors")
+    done = {r.part for r in log}
     todo = [k for k in range(parts) if k not in done]
-    if max_parts is not None:
-        todo = todo[:max_parts]
-    for k in todo:
-        pols = spark.read.parquet(staged).where(F.col("part") == k).select("pol_no", *MP)
+    for k in todo[:max_parts]:
+        pols = spark.read.parquet(f"{root}/{folder}/policies").where(F.col("part") == k).select("pol_no", *MP)
         rows = join_model_point_table(pols, factors).select(*PROJECTION_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{root}/data/part={k}")
-        append_log(commits, spark.createDataFrame([(k, "data")], log_schema))
+        written = f"data/{k}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{root}/{written}")
+        append_log(commits, spark.createDataFrame([(k, parts, written)], PART_LOG))
     return committed_projection(spark, root)
 
 
 def committed_projection(spark: SparkSession, root: str) -> DataFrame:
     """The rows of logged parts only."""
-    log = read_log(spark, f"{root}/commits", "part int, stage string")
-    done = sorted({r.part for r in log.where("stage = 'data'").collect()})
-    if not done:
-        empty = book_schema()
-        return spark.createDataFrame([], empty)
-    data = spark.read.option("basePath", f"{root}/data").parquet(
-        *[f"{root}/data/part={k}" for k in done])
-    return data.select(*PROJECTION_COLUMNS)
+    log = read_log(spark, f"{root}/commits", PART_LOG).where("part >= 0").collect()
+    if not log:
+        return spark.createDataFrame([], book_schema())
+    return spark.read.parquet(*[f"{root}/{r.folder}" for r in log]).select(*PROJECTION_COLUMNS)
 
 
 def book_schema() -> T.StructType:

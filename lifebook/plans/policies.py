@@ -11,7 +11,7 @@ from lifebook.functions import dates as D
 from lifebook.operators import cleaning
 from lifebook.operators import policies as P
 from lifebook.sources.landing import Landing
-from lifebook.sources.warehouse import Warehouse
+from lifebook.sources.warehouse import Warehouse, current_version, publish_version
 
 
 def _status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,16 +20,13 @@ def _status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_into_status_table(spark: SparkSession, path: str, surrender: DataFrame) -> DataFrame:
-    """Apply surrenders to the stored status table at ``path``, in place.
+    """Apply surrenders to the status table stored at ``path`` (see :func:`publish_version`).
 
-    Only matched rows change and the merge is idempotent.  The new version is
-    checkpointed (reliable storage) before it replaces the files it was read
-    from.
+    Only matched rows change and the merge is idempotent.  The merged table
+    becomes the newest version once it is written in full, so a merge that fails
+    changes nothing.
     """
-    current = spark.read.parquet(path)
-    merged = P.merge_surrenders(current, surrender).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish_version(P.merge_surrenders(current_version(spark, path), surrender), path)
 
 
 def policy_status_upsert(spark: SparkSession, source_dir: str,
@@ -40,7 +37,7 @@ def policy_status_upsert(spark: SparkSession, source_dir: str,
     """
     land = Landing(spark, source_dir)
     wh = Warehouse(spark, warehouse)
-    wh.overwrite(P.landed_status(P.distinct_policies(land.policy_benefit)), "policy_status")
+    publish_version(P.landed_status(P.distinct_policies(land.policy_benefit)), wh.path("policy_status"))
     wh.overwrite(P.orphan_surrenders(land.policy_surrender, land.policy_benefit), "surrender_orphans")
     return merge_into_status_table(spark, wh.path("policy_status"), land.policy_surrender)
 

@@ -13,6 +13,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION_LOG = "version long, folder string"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
@@ -122,3 +124,28 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def publish_version(df: DataFrame, table: str, version: int | None = None) -> DataFrame:
+    """Store ``df`` as the newest version of ``table`` and return it read back.
+
+    Every version has a folder of its own and is logged once its write has
+    finished.  So a write that fails leaves the version before it in place.
+    Versions are numbered on from the last one unless ``version`` is given.
+    """
+    spark = df.sparkSession
+    if version is None:
+        last = read_log(spark, f"{table}/versions", VERSION_LOG).agg({"version": "max"}).first()[0]
+        version = 0 if last is None else last + 1
+    folder = f"data/{version}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{table}/{folder}")
+    append_log(f"{table}/versions", spark.createDataFrame([(version, folder)], VERSION_LOG))
+    return spark.read.schema(df.schema).parquet(f"{table}/{folder}")
+
+
+def current_version(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished version of ``table``; older ones are not read."""
+    newest = read_log(spark, f"{table}/versions", VERSION_LOG).orderBy("version", "folder", ascending=False).first()
+    if newest is None:
+        raise LookupError(f"{table} has no finished version")
+    return spark.read.parquet(f"{table}/{newest['folder']}")

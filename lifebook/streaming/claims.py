@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lifebook.functions import dates as D
 from lifebook.functions.decimals import MONEY_TOTAL
 from lifebook.sources.landing import landing_schema
+from lifebook.sources.warehouse import current_version, publish_version
 
 CLAIM_COLUMNS = tuple(f.name for f in landing_schema("claim_info").fields)
 
@@ -46,23 +47,16 @@ def _run(query) -> None:
 def _versioned_writer(table: str):
     """foreachBatch writer storing each batch's complete result as a new version.
 
-    A replayed batch overwrites its own version; a version whose write failed
-    leaves no visible files, so readers always see a finished one.
+    A replayed batch stores its version again, with the same rows; a version
+    whose write failed is never read.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        publish_version(batch, table, version=batch_id)
 
     return publish
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest finished version of a versioned small table."""
-    df = spark.read.parquet(table)
-    newest = df.agg(F.max("version").alias("version"))
-    return df.join(newest, "version").drop("version")
-
-
 def land_claims(spark: SparkSession, inbox: str, table: str, checkpoint: str,
                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """Append newly arrived claims to ``table``, dropping repeats however late.
@@ -98,7 +92,7 @@ def daily_claim_totals(spark: SparkSession, inbox: str, table: str, checkpoint:
     q = (agg.writeStream.outputMode("complete").foreachBatch(_versioned_writer(table))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return latest_version(spark, table)
+    return current_version(spark, table)
 
 
 def monthly_surrender_counts(spark: SparkSession, inbox: str, table: str, checkpoint: str,
@@ -113,4 +107,4 @@ def monthly_surrender_counts(spark: SparkSession, inbox: str, table: str, checkp
     q = (agg.writeStream.outputMode("complete").foreachBatch(_versioned_writer(table))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return latest_version(spark, table)
+    return current_version(spark, table)

@@ -12,7 +12,7 @@ from lifebook.plans import book, claims, clients, factor_table, modeling, polici
 from lifebook.operators.graph import connected_components
 from lifebook.sources import delimited
 from lifebook.sources.landing import landing_schema
-from lifebook.sources.warehouse import Warehouse
+from lifebook.sources.warehouse import Warehouse, current_version, publish_version
 
 
 def test_in_force_year_one_equals_policies(spark, sf001):
@@ -31,7 +31,7 @@ def test_restart_redoes_only_unfinished_parts(spark, sf0001, tmp_path):
     root = str(tmp_path / "proj")
     first = book.write_projection_in_parts(spark, sf0001, root, parts=6, max_parts=2)
     assert first.select("pol_no").distinct().count() > 0
-    done = book.write_projection_in_parts(spark, sf0001, root, parts=6)
+    done = book.write_projection_in_parts(spark, sf0001, root, parts=3)  # the staged number of parts holds
     clean = book.book_projection(spark, sf0001)
     assert done.count() == clean.count()
     assert done.exceptAll(clean).count() == 0 and clean.exceptAll(done).count() == 0
@@ -92,6 +92,25 @@ def test_status_merge_is_idempotent(spark, sf0001, tmp_path):
     assert sorted(map(tuple, twice.collect()), key=str) == rows
 
 
+def test_a_failed_merge_leaves_the_status_table(spark, sf0001, tmp_path):
+    wh = str(tmp_path / "wh")
+    rows = sorted(map(tuple, policies.policy_status_upsert(spark, sf0001, warehouse=wh).collect()), key=str)
+    failing = spark.read.parquet(f"{sf0001}/policy_surrender.parquet").withColumn(
+        "elapse_date", F.when(F.col("pol_no").isNotNull(), F.raise_error(F.lit("stopped"))).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        policies.merge_into_status_table(spark, f"{wh}/policy_status", failing)
+    assert sorted(map(tuple, current_version(spark, f"{wh}/policy_status").collect()), key=str) == rows
+
+
+def test_only_the_newest_version_is_read(spark, tmp_path):
+    table = str(tmp_path / "t")
+    old = publish_version(spark.range(3), table)
+    publish_version(spark.range(5), table)
+    now = current_version(spark, table)
+    assert now.count() == 5
+    assert not set(now.inputFiles()) & set(old.inputFiles())
+
+
 def test_validation_tags_repeats_and_counts_reasons(spark, sf001, tmp_path):
     wh = str(tmp_path / "wh")
     tagged = validation.claim_validation(spark, sf001, warehouse=wh)
