@@ -16,6 +16,9 @@ only suffixes that can matter travel:
    without the prefix it shares with the one before.  A loser tree merges
    them and never compares a known common prefix again.  The common prefixes of
    neighbours, with the bytes left of the anchors, tell which windows repeat.
+4. An anchor with more contexts than one task should merge, as in a passage that
+   very many documents share, is left out of 3.  The windows of its contexts are
+   counted by fingerprints instead, combined before they are exchanged.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ LENGTH = 200
 ANCHOR = 40
 # Suffixes that one merge task takes on average.
 MERGED_SUFFIXES = 40_000
+# Contexts of one anchor that are merged by one task, at most; the windows of a more frequent anchor are counted.
+MERGED_CONTEXTS = 10_000
 # Lists of positions are broadcast up to this total length (some 200 MB), and joined by shuffle beyond.
 BROADCAST_POSITIONS = 8_000_000
 # Bits of a hash that give way to the position, so that the first of equal anchors wins.
@@ -207,6 +212,43 @@ def _edge_spans(texts: DataFrame, edges: DataFrame) -> DataFrame:
     return runs.repartition(parts, "part").groupBy("part").applyInPandas(merge, "k1 long, k2 long, begin long, end long")
 
 
+def window_prints(data: np.ndarray) -> np.ndarray:
+    """A fingerprint of every window of ``LENGTH`` bytes of a context."""
+    table, up, down = _powers()
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(table[data] * up[:len(data)])))
+    return mix((sums[LENGTH:] - sums[:-LENGTH]) * down[:len(data) - LENGTH + 1])
+
+
+def _window_spans(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The same as ``_edge_spans``, with no task that holds all contexts of an anchor."""
+    listed = edges.groupBy("k1", "k2").agg(F.collect_list(F.struct("head", "place", "alone")).alias("wanted"))
+    columns = ["k1", "k2", "head", "begin", "alone", "windows"]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple] = []
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                for k1, k2, text, wanted in zip(batch["k1"], batch["k2"], batch["text"], batch["wanted"]):
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    for item in wanted:
+                        begin, more = item["place"] >> 16, item["place"] >> 8 & 255
+                        prints = window_prints(data[begin:begin + more + LENGTH]).view(np.int64)
+                        found.append((k1, k2, item["head"], begin, item["alone"], prints))
+                        if len(found) == MERGED_CONTEXTS:
+                            yield pd.DataFrame(found, columns=columns)
+                            found = []
+        yield pd.DataFrame(found, columns=columns)
+
+    contexts = stored(_with_lists(texts.select("k1", "k2", "text"), listed, "inner").mapInPandas(
+        cut, "k1 long, k2 long, head long, begin long, alone int, windows array<long>"), "context-windows")
+    windows = contexts.select("k1", "k2", "head", "begin", "alone", F.posexplode("windows").alias("at", "window"))
+    # Equal windows have their anchor at the same place, so no context holds a window twice.
+    again = stored(windows.groupBy("head", "window").agg(F.count("*").alias("n")).where("n > 1").select("head", "window"), "repeated-windows")
+    return (windows.where("alone > 0").join(again, ["head", "window"], "left_semi")
+            .groupBy("k1", "k2", "begin").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+            .select("k1", "k2", (F.col("begin") + F.col("first")).alias("begin"), (F.col("begin") + F.col("last") + LENGTH).alias("end")))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text, spans) per input row; ``spans`` lists (begin, end) stretches of UTF-8 bytes that hold every repeated one.
 
@@ -235,7 +277,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "k1", "k2", F.shiftright("place", 16).alias("begin"),
         (F.shiftright("place", 16) + F.shiftright("place", 8).bitwiseAND(F.lit(255)) + LENGTH).alias("end"))
     edges = contexts.where("mixed").select("at.k1", "at.k2", "head", "at.place", (F.col("n") == 1).cast("int").alias("alone"))
-    spans = whole.union(_edge_spans(texts, edges)).groupBy("k1", "k2").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    crowded = stored(edges.groupBy("head").agg(F.count("*").alias("n")).where(F.col("n") > MERGED_CONTEXTS).select("head"), "crowded-anchors")
+    found = whole.union(_edge_spans(texts, edges.join(F.broadcast(crowded), "head", "left_anti")))
+    if crowded.take(1):
+        found = found.union(_window_spans(texts, edges.join(F.broadcast(crowded), "head", "left_semi")))
+    spans = found.groupBy("k1", "k2").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     return _with_lists(texts, spans, "left").select("id", "text", "spans")
 
 
