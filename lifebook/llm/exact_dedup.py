@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.tables import WHITE_SPACE, checkpointed, read_table, stored, whole_text
+from lifebook.llm.tables import WHITE_SPACE, checkpointed, keep_rows, read_table, row_name, whole_text
 
 LEAVES = 64
 FAN_IN = 8
@@ -75,10 +75,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns stay."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("__dropped"))
-    dropped = stored(dropped.distinct(), "exact-copies")
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["__dropped"]), "left_anti")
+    """``docs`` without the rows whose text another row keeps; all columns stay.
+
+    Rows are told apart by id and text, so a null or repeated id only goes with the text that is a copy.
+    """
+    named = docs.withColumn("__row", row_name(id_col, text_col))
+    return keep_rows(named, exact_duplicates(named, "__row", text_col))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.tables import read_table, stored, unit_hash
+from lifebook.llm.tables import keep_rows, read_table, row_name, stored, unit_hash
 from lifebook.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -318,10 +318,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id; all columns stay."""
-    dropped = near_duplicates(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("__dropped"))
-    dropped = stored(dropped.distinct(), "near-copies")
-    return docs.join(dropped, docs[id_col] == dropped["__dropped"], "left_anti")
+    """``docs`` with one document of each class, the one with the smallest id; all columns stay.
+
+    Where ids are null or repeated, rows are told apart by id and text.
+    """
+    unclear = docs.groupBy(id_col).agg(F.count("*").alias("n")).where(F.col(id_col).isNull() | (F.col("n") > 1))
+    named = docs.withColumn("__row", row_name(id_col, text_col) if unclear.take(1) else F.col(id_col))
+    found = near_duplicates(named, "__row", text_col)
+    return keep_rows(named, found.select("__row", (F.col("__row") == F.col("class_id")).alias("kept")))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

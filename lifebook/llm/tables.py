@@ -38,6 +38,17 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def row_name(id_col: str, text_col: str) -> Column:
+    """Names a row by id and text, since ids may be null or repeated.  Never null; ordered by id, null ones last."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(whole_text(F.col(text_col))).alias("print"))
+
+
+def keep_rows(named: DataFrame, found: DataFrame) -> DataFrame:
+    """``named`` without the rows whose name ``__row`` is not ``kept`` in ``found`` (__row, kept), and without the names."""
+    dropped = stored(found.where("NOT kept").select("__row").distinct(), "dropped-rows")
+    return named.join(dropped, "__row", "left_anti").drop("__row")
+
+
 def unit_hash(*columns: Column | str, seed: int = 0) -> Column:
     """A number in [0, 1) that depends only on the columns' values and the seed."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
