@@ -75,12 +75,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns stay.
+    """``docs`` with one row of each text, white space aside; all columns stay.
 
     Rows are told apart by id and text, so a null or repeated id only goes with the text that is a copy.
+    One of the rows that repeat both stays.
     """
     named = docs.withColumn("__row", row_name(id_col, text_col))
-    return keep_rows(named, exact_duplicates(named, "__row", text_col))
+    return keep_rows(named, exact_duplicates(named, "__row", text_col).where("group_size > 1"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -320,11 +320,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest id; all columns stay.
 
-    Where ids are null or repeated, rows are told apart by id and text.
+    Where ids are null or repeated, rows are told apart by id and text; one of the rows that repeat both stays.
     """
     unclear = docs.groupBy(id_col).agg(F.count("*").alias("n")).where(F.col(id_col).isNull() | (F.col("n") > 1))
     named = docs.withColumn("__row", row_name(id_col, text_col) if unclear.take(1) else F.col(id_col))
-    found = near_duplicates(named, "__row", text_col)
+    found = near_duplicates(named, "__row", text_col).where("class_size > 1")
     return keep_rows(named, found.select("__row", (F.col("__row") == F.col("class_id")).alias("kept")))
 
 

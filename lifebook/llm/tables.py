@@ -44,9 +44,15 @@ def row_name(id_col: str, text_col: str) -> Column:
 
 
 def keep_rows(named: DataFrame, found: DataFrame) -> DataFrame:
-    """``named`` without the rows whose name ``__row`` is not ``kept`` in ``found`` (__row, kept), and without the names."""
-    dropped = stored(found.where("NOT kept").select("__row").distinct(), "dropped-rows")
-    return named.join(dropped, "__row", "left_anti").drop("__row")
+    """``named`` without the rows whose name ``__row`` is not ``kept`` in ``found`` (__row, kept), and without the names.
+
+    ``found`` has a row for each row of ``named`` that may go.  Of rows that share a name one stays, whichever comes first.
+    """
+    marked = stored(found.groupBy("__row", "kept").agg(F.count("*").alias("n")).where("NOT kept OR n > 1").select("__row", "kept"), "marked-rows")
+    left, repeated = named.join(marked, "__row", "left_anti"), marked.where("kept")
+    if repeated.take(1):
+        left = left.unionByName(named.join(repeated, "__row", "left_semi").dropDuplicates(["__row"]))
+    return left.drop("__row")
 
 
 def unit_hash(*columns: Column | str, seed: int = 0) -> Column:
