@@ -112,11 +112,11 @@ class Reader:
         for start in sorted(attacks):
             if start < done:
                 continue
-            begin = max((text.rfind(c, done, start) for c in ".!?;:\n"), default=-1) + 1
+            begin = max(done, *(text.rfind(c, done, start) + 1 for c in ".!?;:\n"))
             stop = CLAUSE_END.search(text, start)
             done = stop.end() if stop else len(text)
             state = START
-            for word in WORDS.finditer(text, max(begin, 0), done):
+            for word in WORDS.finditer(text, begin, done):
                 symbol = attacks.get(word.start()) or self.symbols.get(word[0])
                 if symbol:
                     state = GRAMMAR[state, symbol]
