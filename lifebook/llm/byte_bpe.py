@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 
 import pandas as pd
@@ -29,14 +31,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifebook.llm.memo import Recent
 from lifebook.llm.tables import read_table
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# States and remembered pieces per worker before it starts afresh, to bound its memory.
-MOST_STATES = 120_000
-MOST_PIECES = 150_000
+# States (some 900 bytes each) before a task starts afresh, and remembered pieces, to bound a worker's memory.
+MOST_STATES = 300_000
+MOST_PIECES = 100_000
 LONGEST_REMEMBERED = 64
 DECODE_CHUNK = 1 << 16
 # Above every token id.
@@ -56,19 +59,6 @@ class State(dict):
         return move
 
 
-class Pieces(dict):
-    """Packed ids of the pieces seen so far."""
-
-    def __init__(self, owner: Transducer):
-        self.owner = owner
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.owner.encode_piece(piece.encode())).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
-
-
 class Transducer:
     """Encodes pieces of text with the BPE given by ``ranks`` (token bytes to id, lowest merged first)."""
 
@@ -89,15 +79,19 @@ class Transducer:
                     self.open.append(False)
                 node = self.growing[step]
             self.ends[node] = i
-        self.edges: tuple[dict[int, list[int]], ...] = ({}, {})
         self.sizes = {i: len(token) for token, i in ranks.items()}
-        self.pieces = Pieces(self)
-        self._reset()
+        self.forget()
 
-    def _reset(self) -> None:
+    def forget(self) -> None:
+        """Drops all states and remembered pieces."""
+        self.pieces = Recent(self._packed, MOST_PIECES, LONGEST_REMEMBERED)
+        self.edges: tuple[dict[int, list[int]], ...] = ({}, {})
         self.states: dict[tuple[tuple[int, int], ...], State] = {}
         self.start = State(self, ((0, -1),))
 
+    def _packed(self, piece: str) -> bytes:
+        return array("I", self.encode_piece(piece.encode())).tobytes()
+
     def merge(self, text: bytes, below: int = MANY) -> list[int]:
         """BPE by its definition, for short texts: merge the lowest-ranked neighbours, leftmost first, up to a rank."""
         parts = [text[i:i + 1] for i in range(len(text))]
@@ -164,27 +158,28 @@ class Transducer:
         sizes, state = self.sizes, self.start
         ids: list[int] = []
         waiting: list[int] = []  # for each byte since the last final position, the token that ends there
+
+        def release() -> None:
+            """Walks back over the tokens that end the waiting bytes."""
+            at, done = len(waiting), []
+            while at:
+                done.append(waiting[at - 1])
+                at -= sizes[done[-1]]
+            ids.extend(reversed(done))
+            waiting.clear()
+
         for byte in piece:
             state, ended, final = state[byte]
             waiting.append(ended)
-            if final:  # walk back over the tokens that end the waiting bytes
-                at, done = len(waiting), len(ids)
-                while at:
-                    ids.insert(done, ended := waiting[at - 1])
-                    at -= sizes[ended]
-                waiting.clear()
-        at, done = len(waiting), len(ids)
-        while at:
-            ids.insert(done, ended := waiting[at - 1])
-            at -= sizes[ended]
+            if final:
+                release()
+        release()
         return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.pieces) > MOST_PIECES:
-            self.pieces.clear()
         if len(self.states) > MOST_STATES:
-            self._reset()
+            self.forget()
         return b"".join(map(self.pieces.__getitem__, split(text)))
 
     def decode(self, ids: Sequence[int]) -> Iterator[str]:
@@ -217,12 +212,26 @@ def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-@lru_cache(2)
+@lru_cache(1)
 def transducer(ranks: bytes) -> Transducer:
     """The worker's transducer for a rank file's contents, kept between tasks."""
     return Transducer({base64.b64decode(token): int(i) for token, i in (line.split() for line in ranks.splitlines() if line)})
 
 
+@contextmanager
+def for_one_task(ranks: bytes) -> Iterator[Transducer]:
+    """The worker's transducer, which drops at the end what it learned from the task's texts.
+
+    So idle workers take little memory from the stages that follow.
+    """
+    coder = transducer(ranks)
+    try:
+        yield coder
+    finally:
+        coder.forget()
+        gc.collect()  # states refer to each other
+
+
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id and ``ids``, the text's token ids as packed little-endian 32-bit integers.
 
@@ -232,9 +241,9 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = transducer(vocabulary.value)
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "ids": [encoder.encode(t or "") for t in batch["text"]]})
+        with for_one_task(vocabulary.value) as encoder:
+            for batch in batches:
+                yield pd.DataFrame({"id": batch["id"], "ids": [encoder.encode(t or "") for t in batch["text"]]})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -246,9 +255,9 @@ def decode_documents(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", i
     vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decoder = transducer(vocabulary.value)
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "text": ["".join(decoder.decode(array("I", i or b""))) for i in batch["ids"]]})
+        with for_one_task(vocabulary.value) as decoder:
+            for batch in batches:
+                yield pd.DataFrame({"id": batch["id"], "text": ["".join(decoder.decode(array("I", i or b""))) for i in batch["ids"]]})
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -260,15 +269,15 @@ def round_trip(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = transducer(vocabulary.value)
-        for batch in batches:
-            done = []
-            for key, text in zip(batch["id"], batch["text"]):
-                ids, decoded = coder.encode(text or ""), hashlib.sha256()
-                for part in coder.decode(array("I", ids)):
-                    decoded.update(part.encode())
-                done.append((key, len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
-            yield pd.DataFrame(done, columns=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with for_one_task(vocabulary.value) as coder:
+            for batch in batches:
+                done = []
+                for key, text in zip(batch["id"], batch["text"]):
+                    ids, decoded = coder.encode(text or ""), hashlib.sha256()
+                    for part in coder.decode(array("I", ids)):
+                        decoded.update(part.encode())
+                    done.append((key, len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
+                yield pd.DataFrame(done, columns=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

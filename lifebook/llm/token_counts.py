@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lifebook.llm.byte_bpe import rank_file, transducer
+from lifebook.llm.byte_bpe import for_one_task, rank_file
 from lifebook.llm.tables import checkpointed, read_table
 
 # Neighbouring lengths are summed in blocks, then the blocks, so no task sees all lengths.
@@ -25,9 +25,9 @@ def token_lengths(docs: DataFrame, ranks: bytes, text_col: str = "text") -> Data
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = transducer(vocabulary.value)
-        for batch in texts:
-            yield pd.Series([len(encoder.encode(t or "")) // 4 for t in batch], dtype="int64")
+        with for_one_task(vocabulary.value) as encoder:
+            for batch in texts:
+                yield pd.Series([len(encoder.encode(t or "")) // 4 for t in batch], dtype="int64")
 
     return docs.select(F.pandas_udf(count, "long")(F.col(text_col)).alias("n_tokens"))
 
