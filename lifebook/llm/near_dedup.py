@@ -12,8 +12,8 @@ bucket.  Every document is compared with one leader of its buckets by their exac
 shingle sets, which settles most groups of copies.  Where a bucket still holds
 several classes, its documents are dealt anew by their rarest shingles, of which
 similar documents must share one; those that merely resemble each other part
-here.  Within these smaller buckets a few leaders are compared with every member,
-then leave, until all members belong to one class or all pairs from different
+here.  Within these smaller buckets a few leaders, at first those with the fewest
+shingles of their own, are compared with every member, then leave, until all members belong to one class or all pairs from different
 classes are compared.  So no similar pair that shares a bucket is passed over.
 """
 
@@ -24,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifebook.llm.tables import keep_rows, read_table, row_name, stored, unit_hash
@@ -203,28 +203,30 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
 
 
 def rare_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(id, size, rare, rest): a document's rarest shingles, as many as similar documents may have apart and one more.
+    """(id, size, alone, rare, rest): a document's rarest shingles, as many as similar documents may have apart and one more.
 
     So two similar documents share one of theirs.  That holds for any common order; rare ones first makes for small
     groups.  ``rest`` says how many of the ``size`` shingles do not come before each in that order: if it is the first
-    that two documents share, they share no more than that.  Shingles that no other document has are left out.
+    that two documents share, they share no more than that.  Shingles that no other document has are left out;
+    ``alone`` is their share of all.
     """
     counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes, chosen, rest = [], [], []
+            sizes, alone, chosen, rest = [], [], [], []
             for packed in batch["shingles"]:
                 found = np.frombuffer(packed, np.uint64)
                 often = counts.value[found % np.uint64(COUNTED)]
                 first = np.lexsort((found, often))[:len(found) - int(np.ceil(similarity * len(found) - 1e-6)) + 1]
                 shared = often[first] > 1
                 sizes.append(len(found))
+                alone.append((often < 2).mean())
                 chosen.append(found[first][shared].view(np.int64))
                 rest.append(len(found) - np.flatnonzero(shared))
-            yield pd.DataFrame({"id": batch["id"], "size": sizes, "rare": chosen, "rest": rest})
+            yield pd.DataFrame({"id": batch["id"], "size": sizes, "alone": alone, "rare": chosen, "rest": rest})
 
-    return sets.mapInPandas(choose, f"id {sets.schema['id'].dataType.simpleString()}, size long, rare array<long>, rest array<long>")
+    return sets.mapInPandas(choose, f"id {sets.schema['id'].dataType.simpleString()}, size long, alone double, rare array<long>, rest array<long>")
 
 
 def _classed(members: DataFrame, known: DataFrame) -> DataFrame:
@@ -234,19 +236,19 @@ def _classed(members: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
-    """Documents of buckets with several classes, in smaller buckets by the rare shingles they share: (bucket, id, size, rest)."""
+    """Documents of buckets with several classes, in smaller buckets by the rare shingles they share: (bucket, id, size, rest, alone)."""
     mixed = _classed(members, known).groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     ids = members.join(mixed, "bucket", "left_semi").select("id").distinct()
     rare = stored(_classed(rare_shingles(stored(sets.join(ids, "id", "left_semi"), "undecided-sets")), known), "rare-shingles")
-    spread = (rare.select("id", "class", "size", F.explode(F.arrays_zip("rare", "rest")).alias("each"))
-              .select(F.col("each.rare").alias("bucket"), "id", "class", "size", "each.rest"))
+    spread = (rare.select("id", "class", "size", "alone", F.explode(F.arrays_zip("rare", "rest")).alias("each"))
+              .select(F.col("each.rare").alias("bucket"), "id", "class", "size", "alone", "each.rest"))
     # Many shingles are shared by the very same documents; the first of them in the common order is enough.
     groups = (spread.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"),
                                            F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
                                            F.min(F.struct("id", "rest")).alias("one"), F.count_if(_sure()).alias("sure"))
               .where("low < high").groupBy("n", "x", "y").agg(F.max(F.struct("one.rest", "sure", "bucket")).alias("first"))
               .where("first.sure > 0").select("first.bucket"))
-    return stored(spread.join(groups, "bucket", "left_semi").select("bucket", "id", "size", "rest"), "undecided")
+    return stored(spread.join(groups, "bucket", "left_semi").select("bucket", "id", "size", "rest", "alone"), "undecided")
 
 
 def _sure(similarity: float = SIMILARITY) -> Column:
@@ -279,11 +281,18 @@ def bucket_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
         may_lead = F.when(F.col("all_sure") < outside, _sure()).otherwise(F.col("class") != F.col("largest.class"))
         # The draw depends on the document alone, so a large group has the same few leaders in all its buckets.
         chance = unit_hash("id", seed=rounds) * F.least("all_sure", outside) < LEADERS * 4 ** (rounds - 1)
-        open_now = stored(classed.join(mixed, "bucket").withColumn("leads", may_lead & chance)
-                          .select("bucket", "id", "class", "size", "rest", "leads"), "open-buckets")
+        if rounds == 1:
+            # Variants of one text differ least from those that have the fewest shingles of their own: they settle most.
+            central = Window.partitionBy("bucket").orderBy("alone", F.xxhash64("id"), "id")
+            first = classed.where(_sure()).select("bucket", "id", F.row_number().over(central).alias("place")).where(F.col("place") <= LEADERS)
+            leads = classed.join(mixed, "bucket").join(first, ["bucket", "id"], "left").withColumn("leads", F.col("place").isNotNull())
+        else:
+            leads = classed.join(mixed, "bucket").withColumn("leads", may_lead & chance)
+        open_now = stored(leads.select("bucket", "id", "class", "size", "rest", "alone", "leads"), "open-buckets")
         if not open_now.take(1):
             return known
-        leaders = open_now.where("leads").toDF("bucket", "b", "other", "other_size", "other_rest", "leads").drop("leads")
+        leaders = open_now.where("leads").select("bucket", F.col("id").alias("b"), F.col("class").alias("other"),
+                                                 F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
         enough = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
         able = (F.col("class") != F.col("other")) & (F.least("rest", "other_rest") >= enough)
         pairs = (open_now.withColumnRenamed("bucket", "in").join(leaders, (F.col("in") == F.col("bucket")) & able)
@@ -291,7 +300,7 @@ def bucket_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
         # A class so far needs only one link per document, so little is left to connect in each round.
         links = known.where("node != label").toDF("a", "b").union(similar_pairs(pairs, sets))
         known = connected_components(stored(links, "near-links"))
-        members = open_now.where("NOT leads").select("bucket", "id", "size", "rest")
+        members = open_now.where("NOT leads").select("bucket", "id", "size", "rest", "alone")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
