@@ -18,6 +18,7 @@ CLAIM_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyyMMdd")
 PURCHASE_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm", "yyyyMMdd")
 BIRTHDAY_FORMATS = ("yyyy-MM-dd", "yyyyMMdd", "yyyy/MM/dd")
 ISO_DATE_FORMATS = ("yyyy-MM-dd",)
+REGISTER_DATE_FORMATS = ("yyyy-MM-dd", "yyyyMMdd")
 
 _FIELD = re.compile(r"yyyy|MM|dd|HH|mm|ss")
 
@@ -60,6 +61,11 @@ def iso_date(col: Column | str) -> Column:
     return parse_date(col, ISO_DATE_FORMATS)
 
 
+def register_date(col: Column | str) -> Column:
+    """A date of the death register or the claims register."""
+    return parse_date(col, REGISTER_DATE_FORMATS)
+
+
 def leading_date(col: Column | str) -> Column:
     """Date part (first ten characters) of a ``YYYY-MM-DD ...`` text, or null."""
     c = F.col(col) if isinstance(col, str) else col

@@ -7,11 +7,11 @@ aggregation, so no single task receives all copies of a hot policy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifebook.assumptions import DEFAULT_PRODUCT, Product
-from lifebook.functions.dates import iso_date, purchase_date
+from lifebook.functions.dates import iso_date, purchase_date, register_date
 from lifebook.operators.cleaning import owner_sex
 
 STATUS_COLUMNS = ("pol_no", "user_id", "pol_flag", "elapse_date")
@@ -98,5 +98,30 @@ def eligible_policies(pmap: DataFrame) -> DataFrame:
     return pmap.where(F.col("eligible"))
 
 
-def parsed_purchase(df: DataFrame, col: str = "buy_datetime") -> Column:
-    return purchase_date(col)
+def policy_lives(benefit: DataFrame, surrender: DataFrame, deaths: DataFrame) -> DataFrame:
+    """One row per policy whose purchase date is known: what it is, when it was bought and how it ended.
+
+    Columns pol_no, user_id, insur_code, ppp, age_buy, purchase, ended and died.  ``ended`` is the earlier of termination
+    (after the surrender merge) and death, null while in force; ``died`` tells whether death ended it, as it does when both
+    fall on one day.  Policies are left out if a termination or death has no valid date or lies before the purchase.
+    Each table is read once and reduced to its distinct policies before the join.
+    """
+    policies = benefit.select("pol_no", "user_id", "insur_code", "ppp", "age_buy", purchase_date().alias("purchase"),
+                              (F.col("pol_flag") == 0).alias("terminated"), iso_date("elapse_date").alias("own_date")).distinct()
+    surrendered = surrender.select("pol_no", F.lit(True).alias("surrendered"), F.col("elapse_date").isNotNull().alias("dated"),
+                                   iso_date("elapse_date").alias("surrender_date")).distinct()
+    died = deaths.select("pol_no", F.lit(True).alias("registered"), register_date("death_date").alias("death")).distinct()
+    all_of = (policies.where("purchase IS NOT NULL").join(surrendered, "pol_no", "left").join(died, "pol_no", "left")
+              .withColumn("terminated", F.col("terminated") | F.col("surrendered").isNotNull())
+              .withColumn("termination", F.when(F.col("terminated"), F.when(F.col("dated"), F.col("surrender_date"))
+                                                .otherwise(F.col("own_date")))))
+    sound = ((~F.col("terminated") | F.coalesce(F.col("termination") >= F.col("purchase"), F.lit(False)))
+             & (F.col("registered").isNull() | F.coalesce(F.col("death") >= F.col("purchase"), F.lit(False))))
+    return all_of.where(sound).select(
+        "pol_no", "user_id", "insur_code", "ppp", "age_buy", "purchase", F.least("termination", "death").alias("ended"),
+        F.coalesce(F.col("death") <= F.coalesce("termination", "death"), F.lit(False)).alias("died"))
+
+
+def sums_assured(cover: DataFrame, default: int = 10_000) -> DataFrame:
+    """(pol_no, sum_assured) in yuan per policy with a cover row; ``default`` where it states none."""
+    return cover.distinct().select("pol_no", F.coalesce("sum_assured", F.lit(default)).cast("decimal(14,2)").alias("sum_assured"))

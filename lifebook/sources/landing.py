@@ -51,6 +51,16 @@ LANDING_DDL = {
 
 LANDING_TABLES = tuple(LANDING_DDL)
 
+# Registers that arrive beside the ten source tables and are not part of their snapshot import.
+REGISTER_DDL = {
+    "policy_cover": "pol_no string, sum_assured decimal(14,2)",
+    "death_register": "pol_no string, death_date string",
+    "claim_notice": (
+        "claim_id bigint, notice_no int, pol_no string, accident_date string, "
+        "report_date string, claim_mnt decimal(16,4)"
+    ),
+}
+
 # Rate columns of the two decrement tables.
 MORTALITY_RATE_COLUMNS = ("cl1", "cl2", "cl3", "cl4", "cl5", "cl6")
 ILLNESS_RATE_COLUMNS = ("male", "female", "k_male", "k_female")
@@ -73,7 +83,7 @@ def schema_of(ddl: str) -> T.StructType:
 
 
 def landing_schema(table: str) -> T.StructType:
-    return schema_of(LANDING_DDL[table])
+    return schema_of((LANDING_DDL | REGISTER_DDL)[table])
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -99,7 +109,7 @@ class Landing:
         self.source_dir = source_dir
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table in LANDING_DDL:
+        if table in LANDING_DDL or table in REGISTER_DDL:
             return read_landing(self.spark, self.source_dir, table)
         raise AttributeError(table)
 

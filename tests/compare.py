@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "area", "claim_info", "mort_10_13", "dd_table", "pre_add_exp_ratio", "prem_std_real",
     "prem_cv_real", "policy_client", "policy_benefit", "policy_surrender",
+    "policy_cover", "death_register", "claim_notice",
 )
 
 
@@ -43,14 +44,14 @@ def _key(row: tuple) -> tuple:
     return tuple(out)
 
 
-def same_value(a, b, rel: float) -> bool:
+def same_value(a, b, rel: float, absolute: float = 0.0) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
     if isinstance(a, Decimal) or isinstance(b, Decimal):
         return Decimal(str(a)) == Decimal(str(b))
     return a == b

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 
 PLANS = Path(lifebook.plans.__file__).parent
 MODULES = ("factor_table", "book", "claims", "clients", "policies", "pricing", "validation",
-           "landing", "modeling")
+           "landing", "modeling", "movements", "reserving")
 # Floating-point results are accepted within this relative error.
 REL = 1e-9
 
