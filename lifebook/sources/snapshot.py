@@ -47,10 +47,11 @@ FACTOR_TABLE_DDL = (
 )
 
 
-def declare_factor_table(spark: SparkSession, database: str, table: str = "prem_src") -> str:
-    """Create the (empty) premium factor table with its declared columns, if absent."""
+def declare_factor_table(spark: SparkSession, database: str, table: str = "prem_src", location: str | None = None) -> str:
+    """Create the (empty) premium factor table with its declared columns, if absent; in the database's folder by default."""
     name = f"`{database}`.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({FACTOR_TABLE_DDL}) USING parquet "
+              f"{'' if location is None else f"LOCATION '{location}' "}"
               "COMMENT 'premium factor table: model point x policy year'")
     return name
 

@@ -64,13 +64,6 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
-
     def database(self, name: str) -> str:
         """Create, if absent, a catalog database stored under this root."""
         self.spark.sql(
@@ -90,10 +83,16 @@ def create_if_absent(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace catalog ``table`` with ``df`` (created if absent)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+def refill(df: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
+    """Replace all rows of the declared catalog ``table`` with ``df``, column by column in order.
+
+    The rows are computed and stored aside first, so a job that fails while computing leaves the old ones.
+    """
+    aside = warehouse.run_path("refill")
+    df.write.parquet(aside)
+    spark = df.sparkSession
+    spark.read.schema(df.schema).parquet(aside).write.insertInto(table, overwrite=True)
+    return spark.table(table)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

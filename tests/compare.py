@@ -58,10 +58,10 @@ def same_value(a, b, rel: float, absolute: float = 0.0) -> bool:
 
 
 def assert_same_rows(spark_rows: list[tuple], ref_rows: list[tuple], rel: float = 1e-9,
-                     label: str = "") -> None:
+                     label: str = "", absolute: float = 0.0) -> None:
     assert len(spark_rows) == len(ref_rows), f"{label}: {len(spark_rows)} rows vs {len(ref_rows)}"
     left = sorted(spark_rows, key=_key)
     right = sorted(ref_rows, key=_key)
     for a, b in zip(left, right):
-        ok = len(a) == len(b) and all(same_value(x, y, rel) for x, y in zip(a, b))
+        ok = len(a) == len(b) and all(same_value(x, y, rel, absolute) for x, y in zip(a, b))
         assert ok, f"{label}: first difference\n spark: {a}\n ref:   {b}"

@@ -15,6 +15,8 @@ MODULES = ("factor_table", "book", "claims", "clients", "policies", "pricing", "
            "landing", "modeling", "movements", "reserving")
 # Floating-point results are accepted within this relative error.
 REL = 1e-9
+# Differences of large sums that may cancel to 0, with the absolute error accepted there (in yuan).
+CANCELLING = {"policy_value_reserve": 1e-6, "in_force_reserve_by_product": 1e-3}
 
 
 def job(name: str):
@@ -36,7 +38,7 @@ def test_matches_reference(spark, sf001, name):
     df = job(name)(spark, sf001)
     assert df.columns == cols, f"{name}: columns {df.columns} vs {cols}"
     got = [tuple(r) for r in df.collect()]
-    assert_same_rows(got, ref, REL, name)
+    assert_same_rows(got, ref, REL, name, CANCELLING.get(name, 0.0))
 
 
 ODD_CASES = [c for c in CASES if c not in ("policy_book_projection", "book_projection_restart",
@@ -48,4 +50,4 @@ def test_matches_reference_on_odd_rows(spark, odd, name):
     sql = (PLANS / f"{name}.sql").read_text()
     cols, ref = duckdb_rows(sql, odd)
     got = [tuple(r) for r in job(name)(spark, odd).collect()]
-    assert_same_rows(got, ref, REL, name)
+    assert_same_rows(got, ref, REL, name, CANCELLING.get(name, 0.0))
