@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 REPLICATE_BLOCK = 1 << 16
 # After this many halvings any amount below 2^64 is under the smallest double, 2^-1074, and so exactly 0.
 HALVINGS_TO_ZERO = 1074 + 64
+# A row looks back over its block only; blocks look back over blocks.
+SCAN_BLOCK = 32
 
 
 def replicate(df: DataFrame, count: str, index: str, block: int = REPLICATE_BLOCK,
@@ -89,6 +91,31 @@ def _halving_fold(items: Column, count: str, value: str) -> Column:
     )
 
 
+def _scanned(rows: DataFrame, keys: list[str], order: str, count: str, offset: str) -> DataFrame:
+    """``rows`` with the fold over all rows before each in ``__before``, and their summed ``count`` in ``__before_c``.
+
+    A row stands for ``acc -> acc * 2^-count + offset``; such steps compose to one of the same form.  So rows are folded
+    within blocks of SCAN_BLOCK, full blocks become one step each, and a block starts from the blocks before it, as far
+    back as their share is not yet 0 in doubles.  Keys with a single block take no part in the join.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    step = F.struct(F.col(count).alias("n"), F.col(offset).alias("b"))
+    placed = rows.withColumns({"__before_c": _prefix(in_order, F.col(count)), "__at": F.row_number().over(in_order) - 1})
+    placed = placed.withColumn("__block", F.floor(F.col("__at") / SCAN_BLOCK))
+    in_block = Window.partitionBy(*keys, "__block").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    folded = placed.withColumns({"__in": _halving_fold(F.collect_list(step).over(in_block), "n", "b"),
+                                 "__in_c": F.coalesce(F.sum(count).over(in_block), F.lit(0)).cast("double")})
+    full = folded.where(F.col("__at") % SCAN_BLOCK == SCAN_BLOCK - 1).select(
+        *keys, F.col("__block"), (F.col("__in_c") + F.col(count)).alias("n"),
+        (F.col("__in") * F.pow(F.lit(2.0), -F.col(count).cast("double")) + F.col(offset)).alias("b"))
+    so_far = Window.partitionBy(*keys).orderBy("__block").rowsBetween(-(HALVINGS_TO_ZERO // SCAN_BLOCK + 1), 0)
+    carried = full.select(*keys, (F.col("__block") + 1).alias("__block"),
+                          _halving_fold(F.collect_list(F.struct("n", "b")).over(so_far), "n", "b").alias("__carried"))
+    before = F.coalesce("__carried", F.lit(0.0)) * F.pow(F.lit(2.0), -F.col("__in_c")) + F.col("__in")
+    return (folded.join(carried, [*keys, "__block"], "left").withColumn("__before", before)
+            .drop("__at", "__block", "__in", "__in_c", "__carried"))
+
+
 def halving_smoothing(rows: DataFrame, key: str, day: str, amount: str,
                       seed: Column | None = None, out: str = "smoothed",
                       seq: str = "seq") -> DataFrame:
@@ -101,39 +128,23 @@ def halving_smoothing(rows: DataFrame, key: str, day: str, amount: str,
     entering the first row is x = 2*seed - v(1), which makes s(1) = seed exactly
     when the seed is the first amount.
     """
-    v = F.col(amount).cast("double")
     ties = rows.groupBy(key, day, amount).agg(F.count(F.lit(1)).alias("__c"))
-    ties = ties.withColumn("__v", v).withColumn(
+    ties = ties.withColumn("__v", F.col(amount).cast("double")).withColumn(
         "__b", F.col("__v") * (F.lit(1.0) - F.pow(F.lit(2.0), -F.col("__c").cast("double"))))
-    in_day = Window.partitionBy(key, day).orderBy(amount)
-    frame = in_day.rowsBetween(-HALVINGS_TO_ZERO, -1)
-    ties = ties.withColumns({
-        "__before_c": _prefix(in_day, F.col("__c")),
-        "__pos": F.row_number().over(in_day),
-        "__l": _halving_fold(F.collect_list(F.struct(F.col("__c").alias("n"),
-                                                     F.col("__b").alias("b"))).over(frame), "n", "b"),
-    })
+    ties = _scanned(ties, [key, day], amount, "__c", "__b").withColumnRenamed("__before", "__l")
     # Day summary: count, affine offset of the whole day, first amount.
     end = F.col("__l") * F.pow(F.lit(2.0), -F.col("__c").cast("double")) + F.col("__b")
     days = ties.groupBy(key, day).agg(
         F.sum("__c").alias("__n"),
-        F.max_by(end, F.col("__pos")).alias("__b"),
-        F.min_by(F.col("__v"), F.col("__pos")).alias("__first_v"),
+        F.max_by(end, F.col("__before_c")).alias("__b"),
+        F.min_by(F.col("__v"), F.col("__before_c")).alias("__first_v"),
     )
-    across = Window.partitionBy(key).orderBy(day)
-    dframe = across.rowsBetween(-HALVINGS_TO_ZERO, -1)
-    first_v = F.first("__first_v").over(across.rowsBetween(Window.unboundedPreceding, 0))
+    days = _scanned(days, [key], day, "__n", "__b")
+    first_v = F.first("__first_v").over(Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0))
     seed_col = first_v if seed is None else seed.cast("double")
-    days = days.select(
-        key, day,
-        _prefix(across, F.col("__n")).alias("__off_c"),
-        (F.lit(2.0) * seed_col - first_v).alias("__x"),
-        _halving_fold(F.collect_list(F.struct(F.col("__n").alias("n"),
-                                              F.col("__b").alias("b"))).over(dframe), "n", "b")
-        .alias("__fold"),
-    ).withColumn(
-        "__s_in", F.col("__x") * F.pow(F.lit(2.0), -F.col("__off_c").cast("double")) + F.col("__fold"))
-    j = ties.join(days.select(key, day, "__off_c", "__s_in"), [key, day], "inner")
+    days = days.select(key, day, F.col("__before_c").alias("__off_c"), (
+        (F.lit(2.0) * seed_col - first_v) * F.pow(F.lit(2.0), -F.col("__before_c").cast("double")) + F.col("__before")).alias("__s_in"))
+    j = ties.join(days, [key, day], "inner")
     j = j.withColumn("__s_before", F.col("__s_in") * F.pow(F.lit(2.0), -F.col("__before_c")
                                                            .cast("double")) + F.col("__l"))
     j = replicate(j, "__c", "__k", spread_by=[key, day])
