@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +52,10 @@ def halving_of_frame(values: pd.Series, seeds: pd.Series) -> float:
     for v in values.iloc[1:]:
         s = (s + float(v)) / 2
     return s
+
+
+def median_slope(months: pd.Series, values: pd.Series) -> float:
+    """The median change per month over all pairs of months; no number for a single one."""
+    earlier, later = np.triu_indices(len(months), 1)
+    x, y = months.to_numpy(float), values.to_numpy(float)
+    return float(np.median((y[later] - y[earlier]) / (x[later] - x[earlier]))) if len(earlier) else float("nan")

@@ -9,12 +9,17 @@ claims) from skewing the join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lifebook.functions import dates as D
 from lifebook.functions import text
 from lifebook.functions.decimals import MONEY_TOTAL
+from lifebook.functions.udfs import median_slope, register_window_aggregate
 from lifebook.operators import policies as P
 from lifebook.operators import scan
 from lifebook.operators.cleaning import client_dimension
@@ -49,6 +54,23 @@ def claims_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("claims"), _net().alias("net_amount"))
 
 
+def claim_cost_trend(spark: SparkSession, source_dir: str, measure: Callable[[pd.Series, pd.Series], float] = median_slope,
+                     months: int = 24) -> DataFrame:
+    """Average claim per product and month, and how fast it has been rising over the ``months`` calendar months up to then.
+
+    ``measure`` turns the ordered month numbers and average claims of one window into a number; the default is the median
+    change per month over all pairs, which one extreme month hardly moves.  No number gives null.  It runs in Python over
+    at most ``months`` rows at a time, and a product has one row per calendar month, so its series stay short.
+    """
+    trend = register_window_aggregate(spark, "claim_cost_trend_measure", measure, T.DoubleType())
+    rows = claims_by_product_month(spark, source_dir).where("net_amount IS NOT NULL").select(
+        "insur_code", "month", (F.year("month") * 12 + F.month("month")).alias("number"),
+        (F.col("net_amount").cast("double") / F.col("claims")).alias("cost"))
+    recent = Window.partitionBy("insur_code").orderBy("number").rangeBetween(1 - months, 0)
+    found = rows.select("*", F.count("*").over(recent).cast("int").alias("months_used"), trend("number", "cost").over(recent).alias("trend"))
+    return found.select("insur_code", "month", "cost", "months_used", F.nanvl("trend", F.lit(None).cast("double")).alias("trend"))
+
+
 def client_claim_totals(claims: DataFrame) -> DataFrame:
     """Per user_id: claim count, net amount, first and last parsed claim date."""
     d = D.claim_date()

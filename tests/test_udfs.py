@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifebook.functions.udfs import halving_of_frame, register_scalar, register_window_aggregate
 from lifebook.operators.recurrence import seeded_smoothing
+from lifebook.plans.claims import claim_cost_trend
 
 
 def test_scalar_udf_keeps_nulls(spark):
@@ -30,3 +32,14 @@ def test_window_aggregate_agrees_with_fold(spark):
     assert by_udf == by_fold
     assert [by_fold[("k", i)] for i in range(1, 6)] == [1.0, 12.0, 10.0, 7.0, 8.5]
     assert [by_fold[("j", i)] for i in range(1, 5)] == [1.0, 7.5, 12.25, 16.125]
+
+
+def largest_cost(months: pd.Series, costs: pd.Series) -> float:
+    return costs.max()
+
+
+def test_cost_trend_takes_a_measure_of_the_caller(spark, sf001):
+    rows = {(r["insur_code"], r["month"]): r for r in claim_cost_trend(spark, sf001, largest_cost, months=3).collect()}
+    for (code, month), r in rows.items():
+        recent = [x["cost"] for (c, m), x in rows.items() if c == code and 0 <= (month.year - m.year) * 12 + month.month - m.month < 3]
+        assert r["trend"] == max(recent) and r["months_used"] == len(recent)
