@@ -31,32 +31,37 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.memo import Recent
+from lifebook.llm.memo import Recent, in_slices
 from lifebook.llm.tables import read_table
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# States (some 900 bytes each) before a task starts afresh, and remembered pieces, to bound a worker's memory.
-MOST_STATES = 300_000
+# States (some 500 bytes each) before a task starts afresh, and remembered pieces, to bound a worker's memory.
+MOST_STATES = 200_000
 MOST_PIECES = 100_000
 LONGEST_REMEMBERED = 64
 DECODE_CHUNK = 1 << 16
-# Above every token id.
+# Above every token id, and the factor that packs a node of the trie and a token into one number.
 MANY = 1 << 60
+WIDTH = 1 << 32
 
 
 class State(dict):
-    """A state's moves by byte, each found when first needed."""
+    """The following states by byte, each found when first needed.
 
-    __slots__ = ("owner", "places")
+    ``ended`` is the token that ends here, and ``final`` says that no token can grow across this place.
+    """
+
+    __slots__ = ("owner", "places", "ended", "final")
 
-    def __init__(self, owner: Transducer, places: tuple[tuple[int, int], ...]):
-        self.owner, self.places = owner, places
+    def __init__(self, owner: Transducer, places: tuple[int, ...]):
+        self.owner, self.places, self.final = owner, places, len(places) == 1
+        self.ended = places[-1] % WIDTH - 1
 
-    def __missing__(self, byte: int) -> tuple[State, int, bool]:
-        self[byte] = move = self.owner.move(self.places, byte)
-        return move
+    def __missing__(self, byte: int) -> State:
+        self[byte] = state = self.owner.move(self.places, byte)
+        return state
 
 
 class Transducer:
@@ -86,8 +91,8 @@ class Transducer:
         """Drops all states and remembered pieces."""
         self.pieces = Recent(self._packed, MOST_PIECES, LONGEST_REMEMBERED)
         self.edges: tuple[dict[int, list[int]], ...] = ({}, {})
-        self.states: dict[tuple[tuple[int, int], ...], State] = {}
-        self.start = State(self, ((0, -1),))
+        self.states: dict[tuple[int, ...], State] = {}
+        self.start = State(self, (0,))
 
     def _packed(self, piece: str) -> bytes:
         return array("I", self.encode_piece(piece.encode())).tobytes()
@@ -136,23 +141,24 @@ class Transducer:
             else:
                 j -= 1
 
-    def move(self, places: tuple[tuple[int, int], ...], byte: int) -> tuple[State, int, bool]:
-        """Next state, the token that ends here, and whether everything before here is final."""
+    def move(self, places: tuple[int, ...], byte: int) -> State:
+        """The state after ``byte``.  A place is a node of the trie and, plus 1, the token before the one that grows there."""
         grown, ended = [], -1
-        for node, before in places:
+        for place in places:
+            node, before = divmod(place, WIDTH)
             node = self.growing.get((node, byte), -1)
             if node < 0:
                 continue
             token = self.ends[node]
-            if ended < 0 <= token and self._stay_apart(before, token):
+            if ended < 0 <= token and self._stay_apart(before - 1, token):
                 ended = token
             if self.open[node]:
-                grown.append((node, before))
-        following = (*grown, (0, ended))
+                grown.append(node * WIDTH + before)
+        following = (*grown, ended + 1)
         state = self.states.get(following)
         if state is None:
             state = self.states[following] = State(self, following)
-        return state, ended, not grown
+        return state
 
     def encode_piece(self, piece: bytes) -> list[int]:
         sizes, state = self.sizes, self.start
@@ -169,9 +175,9 @@ class Transducer:
             waiting.clear()
 
         for byte in piece:
-            state, ended, final = state[byte]
-            waiting.append(ended)
-            if final:
+            state = state[byte]
+            waiting.append(state.ended)
+            if state.final:
                 release()
         release()
         return ids
@@ -242,7 +248,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with for_one_task(vocabulary.value) as encoder:
-            for batch in batches:
+            for batch in in_slices(batches):
                 yield pd.DataFrame({"id": batch["id"], "ids": [encoder.encode(t or "") for t in batch["text"]]})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -256,7 +262,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", i
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with for_one_task(vocabulary.value) as decoder:
-            for batch in batches:
+            for batch in in_slices(batches):
                 yield pd.DataFrame({"id": batch["id"], "text": ["".join(decoder.decode(array("I", i or b""))) for i in batch["ids"]]})
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
@@ -270,7 +276,7 @@ def round_trip(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with for_one_task(vocabulary.value) as coder:
-            for batch in batches:
+            for batch in in_slices(batches):
                 done = []
                 for key, text in zip(batch["id"], batch["text"]):
                     ids, decoded = coder.encode(text or ""), hashlib.sha256()

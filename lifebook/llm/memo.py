@@ -1,8 +1,14 @@
-"""A bounded memory of computed values for loops that meet few keys often and many keys once."""
+"""Bounded memory for Python workers: remembered values, and batches in slices."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+
+# Rows whose results are held at a time.
+SLICE = 500
 
 
 class Recent(dict):
@@ -27,3 +33,16 @@ class Recent(dict):
             self.clear()
         self[key] = value
         return value
+
+
+def in_slices(batches: Iterator[pd.DataFrame], rows: int = SLICE) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that results leave a task slice by slice.
+
+    At the end of the task the worker, which waits for others, gives back what Arrow no longer uses.
+    """
+    try:
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                yield batch.iloc[at:at + rows]
+    finally:
+        pa.default_memory_pool().release_unused()

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lifebook.llm.memo import in_slices
 from lifebook.llm.tables import keep_rows, read_table, row_name, stored, unit_hash
 from lifebook.operators.graph import connected_components
 
@@ -41,7 +42,7 @@ COUNTED = 1 << 20
 # A list of ids is broadcast up to this length (some 30 MB) and joined by shuffle beyond.
 BROADCAST_IDS = 1_000_000
 # Bytes hashed at a time; longer texts continue in the next block.
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -142,7 +143,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with np.errstate(over="ignore"):
-            for batch in batches:
+            for batch in in_slices(batches):
                 contents, buckets = [], []
                 for text in batch["text"]:
                     found = shingles(text or "")
@@ -160,7 +161,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) ->
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with np.errstate(over="ignore"):
-            for batch in batches:
+            for batch in in_slices(batches):
                 yield pd.DataFrame({"id": batch["id"], "shingles": [shingles(t or "").tobytes() for t in batch["text"]]})
 
     if ids.count() <= BROADCAST_IDS:
@@ -213,7 +214,7 @@ def rare_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, alone, chosen, rest = [], [], [], []
             for packed in batch["shingles"]:
                 found = np.frombuffer(packed, np.uint64)
