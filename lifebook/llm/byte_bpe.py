@@ -27,11 +27,12 @@ from contextlib import contextmanager
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.memo import Recent, in_slices
+from lifebook.llm.memo import Recent, in_arrow_slices, in_slices
 from lifebook.llm.tables import read_table
 
 # The split pattern that belongs to the rank files.
@@ -90,6 +91,9 @@ class Transducer:
     def forget(self) -> None:
         """Drops all states and remembered pieces."""
         self.pieces = Recent(self._packed, MOST_PIECES, LONGEST_REMEMBERED)
+        self._start_afresh()
+
+    def _start_afresh(self) -> None:
         self.edges: tuple[dict[int, list[int]], ...] = ({}, {})
         self.states: dict[tuple[int, ...], State] = {}
         self.start = State(self, (0,))
@@ -185,7 +189,7 @@ class Transducer:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if len(self.states) > MOST_STATES:
-            self.forget()
+            self._start_afresh()
         return b"".join(map(self.pieces.__getitem__, split(text)))
 
     def decode(self, ids: Sequence[int]) -> Iterator[str]:
@@ -246,14 +250,15 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with for_one_task(vocabulary.value) as encoder:
-            for batch in in_slices(batches):
-                yield pd.DataFrame({"id": batch["id"], "ids": [encoder.encode(t or "") for t in batch["text"]]})
+            for batch in in_arrow_slices(batches):
+                ids = pa.array([encoder.encode(text or "") for text in batch["text"].to_pylist()], pa.binary())
+                yield pa.record_batch([batch["id"], ids], ["id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(encode, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(encode, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

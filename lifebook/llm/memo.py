@@ -46,3 +46,13 @@ def in_slices(batches: Iterator[pd.DataFrame], rows: int = SLICE) -> Iterator[pd
                 yield batch.iloc[at:at + rows]
     finally:
         pa.default_memory_pool().release_unused()
+
+
+def in_arrow_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """Like ``in_slices`` for Arrow batches: only a slice's texts become Python objects."""
+    try:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                yield batch.slice(at, rows)
+    finally:
+        pa.default_memory_pool().release_unused()

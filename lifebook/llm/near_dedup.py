@@ -24,10 +24,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lifebook.llm.memo import in_slices
+from lifebook.llm.memo import in_arrow_slices, in_slices
 from lifebook.llm.tables import keep_rows, read_table, row_name, stored, unit_hash
 from lifebook.operators.graph import connected_components
 
@@ -141,33 +142,34 @@ def bands(signature: np.ndarray, count: int = BANDS) -> np.ndarray:
 def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, content, bands): a 128-bit hash of the shingle set, and its buckets (none for a text without words)."""
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for batch in in_slices(batches):
+            for batch in in_arrow_slices(batches):
                 contents, buckets = [], []
-                for text in batch["text"]:
+                for text in batch["text"].to_pylist():
                     found = shingles(text or "")
                     sums = np.array([found.sum(), mix(found ^ GOLDEN).sum()], np.uint64)
                     contents.append(sums.tobytes())
                     buckets.append(bands(dart_signature(found, BANDS * ROWS)) if len(found) else np.zeros(0, np.int64))
-                yield pd.DataFrame({"id": batch["id"], "content": contents, "bands": buckets})
+                yield pa.record_batch([batch["id"], pa.array(contents, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["id", "content", "bands"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(sketch, f"id {texts.schema['id'].dataType.simpleString()}, content binary, bands array<long>")
+    return texts.mapInArrow(sketch, f"id {texts.schema['id'].dataType.simpleString()}, content binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, shingles) of the documents named in ``ids``, packed as sorted 64-bit integers."""
 
-    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for batch in in_slices(batches):
-                yield pd.DataFrame({"id": batch["id"], "shingles": [shingles(t or "").tobytes() for t in batch["text"]]})
+            for batch in in_arrow_slices(batches):
+                packed = [shingles(text or "").tobytes() for text in batch["text"].to_pylist()]
+                yield pa.record_batch([batch["id"], pa.array(packed, pa.binary())], ["id", "shingles"])
 
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
-    return texts.mapInPandas(collect, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary").dropDuplicates(["id"])
+    return texts.mapInArrow(collect, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary").dropDuplicates(["id"])
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
