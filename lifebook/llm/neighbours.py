@@ -34,18 +34,26 @@ QUERY_EVERY = 100
 
 
 class Graph:
-    """A directed graph over vectors, for searches by Euclidean distance."""
+    """A directed graph over vectors, for searches by Euclidean distance.
+
+    Distances come from differences in double precision.  A power of two, which loses no digits, first brings the
+    components to 1 at most, so that no square overflows.
+    """
 
     def __init__(self, vectors: np.ndarray, links: np.ndarray | None = None):
-        self.vectors = vectors
-        self.norms = np.einsum("ij,ij->i", vectors, vectors)
-        self.entry = int(np.argmin(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1)))
+        self.exponent = -int(np.frexp(np.abs(vectors).max())[1])
+        self.vectors = np.ldexp(vectors.astype(np.float64), self.exponent)
+        self.entry = int(np.argmin(((self.vectors - self.vectors.mean(axis=0)) ** 2).sum(axis=1)))
         self.links = links if links is not None else self._build()
 
     def _distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Squared distance less the query's norm, which orders the nodes of a row alike; infinite for the empty node -1."""
-        near = self.norms[nodes] - 2 * np.einsum("qnd,qd->qn", self.vectors[nodes], queries)
-        return np.where(nodes < 0, np.float32(np.inf), near)
+        """Squared distance of each query to the nodes in its row; infinite for the empty node -1."""
+        near = np.full(nodes.shape, np.inf)
+        rows, columns = np.nonzero(nodes >= 0)
+        apart = self.vectors[nodes[rows, columns]]
+        apart -= queries[rows]
+        near[rows, columns] = np.einsum("nd,nd->n", apart, apart)
+        return near
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The nodes nearest to each query that a beam search finds, nearest first, filled up with -1."""
@@ -80,11 +88,12 @@ class Graph:
         rows = np.arange(len(nodes))
         candidates = np.sort(np.where(candidates == nodes[:, None], -1, candidates), axis=1)
         candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
-        own = self._distances(self.vectors[nodes], candidates) + self.norms[nodes][:, None]
+        own = self._distances(self.vectors[nodes], candidates)
         order = np.argsort(own, axis=1)
         candidates, own = candidates[rows[:, None], order], own[rows[:, None], order]
-        there = self.vectors[candidates]
-        norms = self.norms[candidates]
+        # Seen from the node, so that the products keep their digits wherever the vectors lie.
+        there = self.vectors[candidates] - self.vectors[nodes][:, None]
+        norms = np.einsum("nkd,nkd->nk", there, there)
         between = norms[:, :, None] + norms[:, None, :] - 2 * there @ there.transpose(0, 2, 1)
         alive = candidates >= 0
         kept = np.full((len(nodes), DEGREE), -1)
@@ -150,9 +159,9 @@ def build_index(vectors: DataFrame, neighbours: int, shard_rows: int = SHARD_ROW
     shards = max(1, -(-distinct.count() // shard_rows))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        graph = Graph(np.stack(shard["vector"]).astype(np.float32))
+        graph = Graph(vectors := np.stack(shard["vector"]).astype(np.float64))
         return pd.DataFrame({
-            "shard": shard["shard"].iloc[:1], "size": len(graph.vectors[0]), "vectors": graph.vectors.tobytes(),
+            "shard": shard["shard"].iloc[:1], "size": len(vectors[0]), "vectors": vectors.tobytes(),
             "links": graph.links.astype(np.int32).tobytes(), "ids": np.concatenate(shard["ids"].to_numpy()).astype(np.int64).tobytes(),
             "counts": shard["ids"].map(len).to_numpy(np.int32).tobytes()})
 
@@ -179,7 +188,7 @@ def search_index(index: DataFrame, queries: DataFrame, neighbours: int, beam: in
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                vectors = np.frombuffer(row.vectors, np.float32).reshape(-1, row.size)
+                vectors = np.frombuffer(row.vectors, np.float64).reshape(-1, row.size)
                 graph = Graph(vectors, np.frombuffer(row.links, np.int32).reshape(len(vectors), -1))
                 ids, ends = np.frombuffer(row.ids, np.int64), np.cumsum(np.frombuffer(row.counts, np.int32))
                 query_ids = np.frombuffer(row.query_ids, np.int64)
@@ -188,10 +197,11 @@ def search_index(index: DataFrame, queries: DataFrame, neighbours: int, beam: in
                     yield nearest(graph, ids, ends, query_ids[at:at + BATCH], queries[at:at + BATCH])
 
     def nearest(graph: Graph, ids: np.ndarray, ends: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> pd.DataFrame:
-        nodes = graph.search(queries.astype(np.float32), beam)
+        queries = np.ldexp(queries, graph.exponent)
+        nodes = graph.search(queries, beam)
         rows, columns = np.nonzero(nodes >= 0)
         nodes = nodes[rows, columns]
-        exact = np.sqrt(((graph.vectors[nodes].astype(np.float64) - queries[rows]) ** 2).sum(axis=1))
+        exact = np.ldexp(np.sqrt(((graph.vectors[nodes] - queries[rows]) ** 2).sum(axis=1)), -graph.exponent)
         counts = np.diff(ends, prepend=0)[nodes]
         member = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(ends[nodes] - counts, counts)
         found = pd.DataFrame({"query_id": np.repeat(query_ids[rows], counts), "id": ids[member], "score": np.repeat(exact, counts)})
