@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import hashlib
 import os
 import re
@@ -38,7 +37,7 @@ from lifebook.llm.tables import read_table
 # The split pattern that belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# States (some 500 bytes each) before a task starts afresh, and remembered pieces, to bound a worker's memory.
+# States (some 250 bytes each) before a task starts afresh, and remembered pieces, to bound a worker's memory.
 MOST_STATES = 200_000
 MOST_PIECES = 100_000
 LONGEST_REMEMBERED = 64
@@ -48,55 +47,45 @@ MANY = 1 << 60
 WIDTH = 1 << 32
 
 
-class State(dict):
-    """The following states by byte, each found when first needed.
-
-    ``ended`` is the token that ends here, and ``final`` says that no token can grow across this place.
-    """
-
-    __slots__ = ("owner", "places", "ended", "final")
-
-    def __init__(self, owner: Transducer, places: tuple[int, ...]):
-        self.owner, self.places, self.final = owner, places, len(places) == 1
-        self.ended = places[-1] % WIDTH - 1
-
-    def __missing__(self, byte: int) -> State:
-        self[byte] = state = self.owner.move(self.places, byte)
-        return state
-
-
 class Transducer:
     """Encodes pieces of text with the BPE given by ``ranks`` (token bytes to id, lowest merged first)."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.growing: dict[tuple[int, int], int] = {}  # (node, byte) -> node of the trie of tokens
-        self.ends: list[int] = [-1]
-        self.open: list[bool] = [False]
+        self.growing: dict[int, int] = {}  # node * 256 + byte -> node of the trie of tokens
+        self.ends, self.open = array("i", [-1]), bytearray(1)  # by node: its token or -1, and whether longer ones follow
+        self.sizes = array("i", bytes(4 * (max(ranks.values()) + 1)))
         for token, i in ranks.items():
             node = 0
             for byte in token:
                 self.open[node] = True
-                step = (node, byte)
-                if step not in self.growing:
-                    self.growing[step] = len(self.ends)
+                following = self.growing.get(node << 8 | byte)
+                if following is None:
+                    following = self.growing[node << 8 | byte] = len(self.ends)
                     self.ends.append(-1)
                     self.open.append(False)
-                node = self.growing[step]
+                node = following
             self.ends[node] = i
-        self.sizes = {i: len(token) for token, i in ranks.items()}
+            self.sizes[i] = len(token)
         self.forget()
 
     def forget(self) -> None:
         """Drops all states and remembered pieces."""
         self.pieces = Recent(self._packed, MOST_PIECES, LONGEST_REMEMBERED)
+        self.edges: tuple[dict[int, list[int]], ...] = ({}, {})  # bounded by the vocabulary
         self._start_afresh()
 
     def _start_afresh(self) -> None:
-        self.edges: tuple[dict[int, list[int]], ...] = ({}, {})
-        self.states: dict[tuple[int, ...], State] = {}
-        self.start = State(self, (0,))
+        """Keeps only the first state, which is 0.
+
+        A state is a number.  ``places`` has its packed places, ``ended`` the token that ends there, and ``final`` says
+        that no token can grow across it.
+        """
+        self.steps: dict[int, int] = {}  # state * 256 + byte -> state
+        self.places = [array("Q", [0]).tobytes()]
+        self.states = {self.places[0]: 0}
+        self.ended, self.final = array("i", [-1]), bytearray([True])
 
     def _packed(self, piece: str) -> bytes:
         return array("I", self.encode_piece(piece.encode())).tobytes()
@@ -145,12 +134,15 @@ class Transducer:
             else:
                 j -= 1
 
-    def move(self, places: tuple[int, ...], byte: int) -> State:
-        """The state after ``byte``.  A place is a node of the trie and, plus 1, the token before the one that grows there."""
-        grown, ended = [], -1
-        for place in places:
+    def move(self, step: int) -> int:
+        """The state after a state and byte, found once and then looked up.
+
+        A place is a node of the trie and, plus 1, the token before the one that grows there.
+        """
+        grown, ended = array("Q"), -1
+        for place in array("Q", self.places[step >> 8]):
             node, before = divmod(place, WIDTH)
-            node = self.growing.get((node, byte), -1)
+            node = self.growing.get(node << 8 | step & 255, -1)
             if node < 0:
                 continue
             token = self.ends[node]
@@ -158,14 +150,19 @@ class Transducer:
                 ended = token
             if self.open[node]:
                 grown.append(node * WIDTH + before)
-        following = (*grown, ended + 1)
-        state = self.states.get(following)
+        grown.append(ended + 1)
+        places = grown.tobytes()
+        state = self.states.get(places)
         if state is None:
-            state = self.states[following] = State(self, following)
+            state = self.states[places] = len(self.places)
+            self.places.append(places)
+            self.ended.append(ended)
+            self.final.append(len(grown) == 1)
+        self.steps[step] = state
         return state
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        sizes, state = self.sizes, self.start
+        sizes, steps, ended, final, state = self.sizes, self.steps, self.ended, self.final, 0
         ids: list[int] = []
         waiting: list[int] = []  # for each byte since the last final position, the token that ends there
 
@@ -179,9 +176,10 @@ class Transducer:
             waiting.clear()
 
         for byte in piece:
-            state = state[byte]
-            waiting.append(state.ended)
-            if state.final:
+            step = state << 8 | byte
+            state = steps.get(step) or self.move(step)
+            waiting.append(ended[state])
+            if final[state]:
                 release()
         release()
         return ids
@@ -239,7 +237,6 @@ def for_one_task(ranks: bytes) -> Iterator[Transducer]:
         yield coder
     finally:
         coder.forget()
-        gc.collect()  # states refer to each other
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
