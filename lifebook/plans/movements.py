@@ -37,6 +37,15 @@ def _eligible_lives(spark: SparkSession, source_dir: str, bought_by: date | str)
     return lives.join(sexes, "user_id", "left").withColumn("sex", F.coalesce("owner_sex", F.lit("F")))
 
 
+def _covers_in_force(spark: SparkSession, source_dir: str, on: date | str) -> DataFrame:
+    """(pol_no, user_id, purchase, sum_assured) of the policies in force after a date; 10,000 yuan where no sum is known."""
+    day = F.lit(str(on)).cast("date")
+    in_force = _lives(spark, source_dir).where((F.col("purchase") <= day) & F.coalesce(F.col("ended") > day, F.lit(True)))
+    cover = P.sums_assured(Landing(spark, source_dir).policy_cover)
+    return in_force.join(cover, "pol_no", "left").select(
+        "pol_no", "user_id", "purchase", F.coalesce("sum_assured", F.lit(10_000)).cast("decimal(14,2)").alias("sum_assured"))
+
+
 def policy_movement_by_year(spark: SparkSession, source_dir: str, last_year: int = 2024) -> DataFrame:
     """Policies at the start of each year, sold, surrendered, died and at its end, per product.
 
@@ -87,16 +96,37 @@ def person_cover_accumulation(spark: SparkSession, source_dir: str, on: date | s
 
     Policies are summed per client id before the ids are joined to persons, so an owner of very many policies is one row.
     """
-    day = F.lit(str(on)).cast("date")
-    in_force = _lives(spark, source_dir).where((F.col("purchase") <= day) & F.coalesce(F.col("ended") > day, F.lit(True)))
-    cover = P.sums_assured(Landing(spark, source_dir).policy_cover)
-    per_client = (in_force.join(cover, "pol_no", "left").groupBy("user_id")
-                  .agg(F.count("*").alias("n"), F.sum(F.coalesce("sum_assured", F.lit(10_000))).alias("s")))
+    per_client = (_covers_in_force(spark, source_dir, on).groupBy("user_id")
+                  .agg(F.count("*").alias("n"), F.sum("sum_assured").alias("s")))
     persons = client_identity_clusters(spark, source_dir).select("user_id", "cluster_id")
     return per_client.join(persons, "user_id").groupBy("cluster_id").agg(
         F.count("*").alias("client_ids"), F.sum("n").alias("policies"), F.sum("s").cast("decimal(26,2)").alias("sum_assured"))
 
 
+def reinsurance_cession(spark: SparkSession, source_dir: str, on: date | str = END_DATE,
+                        retention: int = 3_000_000) -> DataFrame:
+    """The part of each policy in force that is passed on to the reinsurer, because its person's cover exceeds the retention.
+
+    A person's policies fill the retention by purchase date, then policy number.  Cover is first added up per client id
+    and day, which tells the day on which each person's retention is full.  Only that day's policies are put in order:
+    those of later days are ceded whole.  So a person with very many policies is spread over tasks by day and policy.
+    """
+    covers = _covers_in_force(spark, source_dir, on)
+    persons = client_identity_clusters(spark, source_dir).select("user_id", "cluster_id")
+    by_day = Window.partitionBy("cluster_id").orderBy(F.unix_date("purchase"))
+    days = (covers.groupBy("user_id", "purchase").agg(F.sum("sum_assured").alias("s")).join(persons, "user_id")
+            .withColumn("earlier", F.coalesce(F.sum("s").over(by_day.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("by_evening", F.sum("s").over(by_day.rangeBetween(Window.unboundedPreceding, 0)))
+            .where(F.col("by_evening") > retention).select("user_id", "purchase", "cluster_id", "earlier"))
+    alone = F.when(F.col("earlier") >= retention, F.col("pol_no"))
+    same_day = Window.partitionBy("cluster_id", "purchase", alone).orderBy("pol_no").rowsBetween(Window.unboundedPreceding, -1)
+    room = F.lit(retention) - F.col("earlier") - F.coalesce(F.sum("sum_assured").over(same_day), F.lit(0))
+    kept = F.least("sum_assured", F.greatest(room, F.lit(0))).cast("decimal(26,2)")
+    return (covers.join(days, ["user_id", "purchase"]).withColumn("retained", kept)
+            .select("pol_no", "cluster_id", F.col("purchase").alias("purchase_date"), "sum_assured", "retained",
+                    (F.col("sum_assured") - F.col("retained")).cast("decimal(26,2)").alias("ceded")).where("ceded > 0"))
+
+
 def book_cash_flow_projection(spark: SparkSession, source_dir: str, on: date | str = END_DATE) -> DataFrame:
     """Expected premiums, expenses and claims in yuan of the policies in force, per product and year ahead, undiscounted.
 
