@@ -29,14 +29,31 @@ def _lives(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.policy_lives(land.policy_benefit, land.policy_surrender, land.death_register)
 
 
-def _eligible_lives(spark: SparkSession, source_dir: str, bought_by: date | str) -> DataFrame:
-    """Lives that the product rules allow, bought by a date, with the owner's sex as the rate tables take it."""
-    lives = _lives(spark, source_dir).where(DEFAULT_PRODUCT.eligible(F.col("ppp"), F.col("age_buy"))
-                                            & (F.col("purchase") <= F.lit(str(bought_by)).cast("date")))
+def _eligible_lives(spark: SparkSession, source_dir: str, bought_by: date | str | None = None) -> DataFrame:
+    """Lives that the product rules allow, bought by a date if one is given, with the owner's sex as the rate tables take it."""
+    lives = _lives(spark, source_dir).where(DEFAULT_PRODUCT.eligible(F.col("ppp"), F.col("age_buy")))
+    if bought_by is not None:
+        lives = lives.where(F.col("purchase") <= F.lit(str(bought_by)).cast("date"))
     sexes = owner_sex(Landing(spark, source_dir).policy_client)
     return lives.join(sexes, "user_id", "left").withColumn("sex", F.coalesce("owner_sex", F.lit("F")))
 
 
+def _healthy_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Healthy lives and exits per model point and year with ``prem``, the standard premium per 10,000 yuan, and ``expense``.
+
+    Both are 0 where none is stated; ``ppp_`` is 1 in payment years, else 0.
+    """
+    land = Landing(spark, source_dir)
+    healthy = FT.healthy_lives(FT.stages_from_landing(spark, source_dir)).select(
+        *MP, "policy_year", *(F.col(c).cast("double") for c in ("qx_d", "qx_ci", "lx_d", "dx_d", "dx_ci")))
+    loadings = land.pre_add_exp_ratio.select("ppp", "r1", "r2", "r3", "r4", "r5", "r6_")
+    premiums = land.prem_std_real.groupBy(*MP).agg(F.max("prem").cast("double").alias("prem"))
+    return (healthy.join(loadings, "ppp", "left").join(premiums, MP, "left")
+            .withColumn("ppp_", (F.col("policy_year") <= F.col("ppp")).cast("int"))
+            .withColumn("expense", F.coalesce(FT.loading_column().cast("double"), F.lit(0.0)))
+            .withColumn("prem", F.coalesce("prem", F.lit(0.0))).drop("r1", "r2", "r3", "r4", "r5", "r6_"))
+
+
 def _covers_in_force(spark: SparkSession, source_dir: str, on: date | str) -> DataFrame:
     """(pol_no, user_id, purchase, sum_assured) of the policies in force after a date; 10,000 yuan where no sum is known."""
     day = F.lit(str(on)).cast("date")
@@ -141,18 +158,36 @@ def book_cash_flow_projection(spark: SparkSession, source_dir: str, on: date | s
     groups = (in_force.join(P.sums_assured(land.policy_cover), "pol_no", "left")
               .groupBy("insur_code", *MP, D.policy_year_on(F.col("purchase"), day).alias("now"))
               .agg(F.count("*").alias("n"), F.sum(F.coalesce("sum_assured", F.lit(10_000))).cast("double").alias("s")))
-    stages = FT.stages_from_landing(spark, source_dir)
-    healthy = FT.healthy_lives(stages).select(*MP, "policy_year", *(F.col(c).cast("double") for c in ("lx_d", "dx_d", "dx_ci")))
-    loadings = land.pre_add_exp_ratio.select("ppp", "r1", "r2", "r3", "r4", "r5", "r6_")
-    premiums = land.prem_std_real.groupBy(*MP).agg(F.max("prem").cast("double").alias("prem"))
-    years = (healthy.join(loadings, "ppp", "left").join(premiums, MP, "left")
-             .withColumn("ppp_", (F.col("policy_year") <= F.col("ppp")).cast("int")).withColumn("expense", FT.loading_column().cast("double"))
-             .select(*MP, "policy_year", "lx_d", (F.col("dx_d") + F.col("dx_ci")).alias("exits"),
-                     (F.coalesce("prem", F.lit(0.0)) / 10_000 * F.col("lx_d") * F.col("ppp_")).alias("premium"),
-                     F.coalesce("expense", F.lit(0.0)).alias("expense")))
+    healthy = _healthy_years(spark, source_dir)
+    years = healthy.select(
+        *MP, "policy_year", "lx_d", (F.col("dx_d") + F.col("dx_ci")).alias("exits"),
+        (F.col("prem") / 10_000 * F.col("lx_d") * F.col("ppp_")).alias("premium"), "expense")
     now = healthy.select(*MP, F.col("policy_year").alias("now"), F.col("lx_d").alias("alive"))
     ahead = groups.join(now, [*MP, "now"]).join(years, MP).where(F.col("policy_year") >= F.col("now"))
     share = F.col("s") / F.col("alive")
     return ahead.groupBy("insur_code", (F.col("policy_year") - F.col("now") + 1).cast("int").alias("year_ahead")).agg(
         F.sum("n").alias("policies"), F.sum(share * F.col("premium")).alias("premiums"),
         F.sum(share * F.col("premium") * F.col("expense")).alias("expenses"), F.sum(share * F.col("exits")).alias("claims"))
+
+
+def new_business_value(spark: SparkSession, source_dir: str, interest: float = 0.035, risk_discount: float = 0.115) -> DataFrame:
+    """Value to the insurer of the eligible policies bought in each year, per product, ended ones included.
+
+    A policy earns what its standard premiums, less expenses, exceed the net premiums that pay for its claims at the
+    interest rate.  The excess is held to the end of the policy year and discounted at the risk discount rate; surrenders
+    aren't anticipated.  Values are worked out per model point, so policies only need to be counted and their sums added up.
+    """
+    t, alive, paying = F.col("policy_year"), F.col("lx_d"), F.col("lx_d") * F.col("ppp_")
+    held = paying * (1 + interest) / F.pow(F.lit(1 + risk_discount), t)
+    points = _healthy_years(spark, source_dir).groupBy(*MP).agg(
+        F.max("prem").alias("prem"), F.sum(held).alias("net"), F.sum(held * (1 - F.col("expense"))).alias("gross"),
+        (F.sum(alive * (F.col("qx_d") + F.col("qx_ci")) / F.pow(F.lit(1 + interest), t))
+         / F.sum(paying / F.pow(F.lit(1 + interest), t - 1))).alias("net_premium"))
+    cover = P.sums_assured(Landing(spark, source_dir).policy_cover)
+    sold = (_eligible_lives(spark, source_dir).join(cover, "pol_no", "left").groupBy("insur_code", F.year("purchase").alias("year"), *MP)
+            .agg(F.count("*").alias("n"), F.sum(F.coalesce("sum_assured", F.lit(10_000))).cast("double").alias("s")))
+    premium = F.col("s") * F.coalesce("prem", F.lit(0.0)) / 10_000
+    return (sold.join(points, MP, "left").groupBy("insur_code", "year")
+            .agg(F.sum("n").alias("policies"), F.sum(premium).alias("first_premiums"),
+                 F.sum(premium * F.col("gross") - F.col("s") * F.col("net_premium") * F.col("net")).alias("value"))
+            .withColumn("margin", F.when(F.col("first_premiums") != 0, F.try_divide("value", "first_premiums"))))
