@@ -6,7 +6,8 @@ Every eligible policy follows the factor series of its model point
 * row-level projections join each policy to the folded model-point table,
   which holds at most ``Product.grid_row_count()`` rows (19,338 by default, a
   bound that follows from the product rules and not from the data), so it is
-  broadcast and the book side is never shuffled;
+  broadcast.  Policies are dealt evenly over the tasks before they expand
+  some 70-fold;
 * book totals first count policies per model point (a map-side combined
   aggregation, safe under any skew), then multiply those few hundred counts by
   the factors.  ``sum over policies of lx`` equals ``sum over model points of
@@ -36,6 +37,8 @@ PROJECTION_COLUMNS = (
 HEALTHY_BOOK_COLUMNS = ("pol_no", "policy_year", "lx_d", "dx_d", "dx_ci")
 # Largest per-model-point table that is broadcast; beyond it a shuffle join is used.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Tasks per core over which a whole book's projection is written.
+TASKS_PER_CORE = 16
 
 
 def join_model_point_table(policies: DataFrame, table: DataFrame,
@@ -47,6 +50,17 @@ def join_model_point_table(policies: DataFrame, table: DataFrame,
     return policies.join(table, MP, "inner")
 
 
+def expand_policies(policies: DataFrame, table: DataFrame, share: int = 1) -> DataFrame:
+    """Each policy's rows of ``table``, in equal tasks.
+
+    ``policies`` (pol_no and model point) is one of ``share`` parts of the book.  A policy is small and its series long,
+    so the policies are dealt anew: the few tasks that suit their own size would leave cores idle.
+    """
+    tasks = policies.sparkSession.sparkContext.defaultParallelism * max(1, TASKS_PER_CORE // share)
+    dealt = policies.repartition(tasks, "pol_no")
+    return join_model_point_table(dealt, table)
+
+
 def policy_model_point_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sold policy mapped to its model point, with the eligibility flag."""
     land = Landing(spark, source_dir)
@@ -89,7 +103,7 @@ def book_healthy_lives(spark: SparkSession, source_dir: str) -> DataFrame:
     stages = FT.stages_from_landing(spark, source_dir)
     healthy = FT.healthy_lives(stages).select(*MP, *HEALTHY_BOOK_COLUMNS[1:])
     pols = _eligible(spark, source_dir).select("pol_no", *MP)
-    return join_model_point_table(pols, healthy).select(*HEALTHY_BOOK_COLUMNS)
+    return expand_policies(pols, healthy).select(*HEALTHY_BOOK_COLUMNS)
 
 
 def policy_book_healthy_lives(spark: SparkSession, source_dir: str,

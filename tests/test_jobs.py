@@ -27,6 +27,26 @@ def test_in_force_year_one_equals_policies(spark, sf001):
     assert counts.agg(F.sum("policies")).first()[0] == eligible
 
 
+@pytest.mark.parametrize("project", [book.book_healthy_lives])
+def test_projection_keeps_model_points_together_in_equal_tasks(spark, sf0001, tmp_path, project):
+    for table in ("mort_10_13", "dd_table"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    # A made-up book: 4,000 policies over four issue ages in turn, all of one owner.
+    rows = [(f"P{i}", "C1", 20, 30 + i % 4, None, None, "A", 1, None) for i in range(4000)]
+    spark.createDataFrame(rows, landing_schema("policy_benefit")).write.parquet(str(tmp_path / "policy_benefit.parquet"))
+    owner = [("C1", None, None, None, "M", None, None, None, None, None)]
+    spark.createDataFrame(owner, landing_schema("policy_client")).write.parquet(str(tmp_path / "policy_client.parquet"))
+    placed = project(spark, str(tmp_path)).select("pol_no", F.spark_partition_id().alias("task"),
+                                                  F.monotonically_increasing_id().alias("at"))
+    series = placed.groupBy("task", "pol_no").agg(F.min("at").alias("at"), F.count("*").alias("years")).collect()
+    assert len(series) == 4000
+    tasks = {}
+    for r in sorted(series, key=lambda r: r["at"]):
+        tasks.setdefault(r.task, []).append(r.years)  # the issue age decides the number of years
+    assert len(tasks) >= 4 * spark.sparkContext.defaultParallelism
+    assert max(map(len, tasks.values())) < 3 * 4000 / len(tasks)
+
+
 def test_restart_redoes_only_unfinished_parts(spark, sf0001, tmp_path):
     root = str(tmp_path / "proj")
     first = book.write_projection_in_parts(spark, sf0001, root, parts=6, max_parts=2)
