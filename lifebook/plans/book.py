@@ -6,8 +6,8 @@ Every eligible policy follows the factor series of its model point
 * row-level projections join each policy to the folded model-point table,
   which holds at most ``Product.grid_row_count()`` rows (19,338 by default, a
   bound that follows from the product rules and not from the data), so it is
-  broadcast.  Policies are dealt evenly over the tasks before they expand
-  some 70-fold;
+  broadcast.  Policies are dealt evenly over the tasks and sorted by model point
+  before they expand some 70-fold, so stored series repeat and compress well;
 * book totals first count policies per model point (a map-side combined
   aggregation, safe under any skew), then multiply those few hundred counts by
   the factors.  ``sum over policies of lx`` equals ``sum over model points of
@@ -51,14 +51,16 @@ def join_model_point_table(policies: DataFrame, table: DataFrame,
 
 
 def expand_policies(policies: DataFrame, table: DataFrame, share: int = 1) -> DataFrame:
-    """Each policy's rows of ``table``, in equal tasks.
+    """Each policy's rows of ``table``, in equal tasks that keep the policies of a model point together.
 
     ``policies`` (pol_no and model point) is one of ``share`` parts of the book.  A policy is small and its series long,
     so the policies are dealt anew: the few tasks that suit their own size would leave cores idle.
     """
     tasks = policies.sparkSession.sparkContext.defaultParallelism * max(1, TASKS_PER_CORE // share)
-    dealt = policies.repartition(tasks, "pol_no")
-    return join_model_point_table(dealt, table)
+    dealt = policies.repartition(tasks, "pol_no").sortWithinPartitions(*MP)
+    # Spark drops a sort directly below a join; below an explode it stays.
+    ordered = dealt.select(F.explode(F.array("pol_no")).alias("pol_no"), *MP)
+    return join_model_point_table(ordered, table)
 
 
 def policy_model_point_map(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ def test_projection_keeps_model_points_together_in_equal_tasks(spark, sf0001, tm
         tasks.setdefault(r.task, []).append(r.years)  # the issue age decides the number of years
     assert len(tasks) >= 4 * spark.sparkContext.defaultParallelism
     assert max(map(len, tasks.values())) < 3 * 4000 / len(tasks)
+    assert all(sum(a != b for a, b in zip(x, x[1:])) < 4 for x in tasks.values())
 
 
 def test_restart_redoes_only_unfinished_parts(spark, sf0001, tmp_path):
