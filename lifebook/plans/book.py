@@ -92,7 +92,7 @@ def book_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     stages = FT.stages_from_landing(spark, source_dir)
     factors = stages.survivorship.select(*MP, *PROJECTION_COLUMNS[1:])
     pols = _eligible(spark, source_dir).select("pol_no", *MP)
-    return join_model_point_table(pols, factors).select(*PROJECTION_COLUMNS)
+    return expand_policies(pols, factors).select(*PROJECTION_COLUMNS)
 
 
 def policy_book_projection(spark: SparkSession, source_dir: str,

@@ -27,7 +27,7 @@ def test_in_force_year_one_equals_policies(spark, sf001):
     assert counts.agg(F.sum("policies")).first()[0] == eligible
 
 
-@pytest.mark.parametrize("project", [book.book_healthy_lives])
+@pytest.mark.parametrize("project", [book.book_projection, book.book_healthy_lives])
 def test_projection_keeps_model_points_together_in_equal_tasks(spark, sf0001, tmp_path, project):
     for table in ("mort_10_13", "dd_table"):
         spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
