@@ -188,7 +188,7 @@ def write_projection_in_parts(spark: SparkSession, source_dir: str, root: str,
     todo = [k for k in range(parts) if k not in done]
     for k in todo[:max_parts]:
         pols = spark.read.parquet(f"{root}/{folder}/policies").where(F.col("part") == k).select("pol_no", *MP)
-        rows = join_model_point_table(pols, factors).select(*PROJECTION_COLUMNS)
+        rows = expand_policies(pols, factors, share=parts).select(*PROJECTION_COLUMNS)
         written = f"data/{k}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{root}/{written}")
         append_log(commits, spark.createDataFrame([(k, parts, written)], PART_LOG))
